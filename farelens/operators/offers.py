@@ -96,19 +96,26 @@ def typed_offer_columns(raw: DataFrame) -> DataFrame:
     })
 
 
-def curate_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Snapshots to the typed 36-column curated offer table, without dedup.
+def located_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Typed offers of the snapshots with catalog geography, not yet labelled.
 
     Geography comes from the catalog by destination code through a join with
-    the small catalog side (planned as a broadcast when its size allows);
-    price categories are tertiles within each source folder.
+    the small catalog side (planned as a broadcast when its size allows).
+    Every row stands alone, so this step also runs on one micro-batch.
     """
     typed = typed_offer_columns(flatten_offers(snapshots))
     places = geography.catalog_places(destinations).select(
         F.col("destination").alias("_dest"), F.col("coordinates").alias("destination_coordinates"),
         "distance_km")
-    located = typed.join(places, typed["destination"] == places["_dest"], "left").drop("_dest")
-    labelled = tertiles.with_price_category(located)
+    return typed.join(places, typed["destination"] == places["_dest"], "left").drop("_dest")
+
+
+def curate_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Snapshots to the typed 36-column curated offer table, without dedup.
+
+    Price categories are tertiles within each source folder.
+    """
+    labelled = tertiles.with_price_category(located_offers(snapshots, destinations))
     return labelled.select(*[F.col(n).cast(t).alias(n) for n, t in schema.CURATED_COLUMNS])
 
 
