@@ -1,9 +1,17 @@
 """Price model: learn offer prices from the stored history, score fresh offers.
 
-Gradient-boosted trees from Spark ML, trained on every priced history row.
-Features are the route, carriers, fare and baggage labels, lead time,
-schedule and calendar; the id and the stale price category are never used.
-Training and scoring run as distributed Spark ML stages; nothing is collected.
+Gradient-boosted trees from Spark ML, trained on every priced history row
+with absolute loss.  Features are the route (distance, layover airport, trip
+class), carriers, fare and baggage labels, lead time, schedule and flight
+calendar; the id and the stale price category are never used.
+
+Fresh offers are collected after the history, so features that only name
+where or when a search happened do not carry over: destination codes and
+airports (a sixth of fresh offers go to destinations the history never saw,
+and a tree routes an unseen code arbitrarily) and the search month and
+weekday (fresh searches run in months the history does not have).  The route
+enters through its distance instead, which every destination has.  Training
+and scoring run as distributed Spark ML stages; nothing is collected.
 """
 
 from __future__ import annotations
@@ -16,11 +24,10 @@ from pyspark.sql import functions as F
 
 from farelens.functions import calendar, text
 
-CATEGORICAL = ["destination", "airlines", "flight_connection_company", "fare_class", "checked_baggage",
-               "hand_baggage", "destination_airport", "layover_airport", "departure_period", "day_of_week",
-               "flight_type", "direct"]
+CATEGORICAL = ["airlines", "flight_connection_company", "fare_class", "checked_baggage", "hand_baggage",
+               "layover_airport", "departure_period", "day_of_week", "flight_type", "direct"]
 NUMERIC = ["days_until_flight", "duration", "layover", "airborne", "departure_hour", "departure_minute",
-           "distance", "search_month", "flight_month", "search_weekday"]
+           "distance", "flight_month"]
 LABEL = "price"
 PREDICTION = "predicted_price"
 
@@ -36,9 +43,7 @@ def model_inputs(offers: DataFrame) -> DataFrame:
         "departure_hour": F.coalesce(calendar.departure_hour(dep).cast("double"), F.lit(-1.0)),
         "departure_minute": F.coalesce(F.regexp_extract(dep, ":([0-9]{2})$", 1).try_cast("double"), F.lit(-1.0)),
         "distance": F.coalesce(F.col("distance_km"), F.lit(-1.0)),
-        "search_month": F.coalesce(F.month("search_date").cast("double"), F.lit(-1.0)),
         "flight_month": F.coalesce(F.month("flight_date").cast("double"), F.lit(-1.0)),
-        "search_weekday": F.coalesce(F.weekday("search_date").cast("double"), F.lit(-1.0)),
         "days_until_flight": F.coalesce(F.col("days_until_flight").cast("double"), F.lit(-1.0)),
         "duration": F.coalesce(F.col("duration").cast("double"), F.lit(-1.0)),
     }
