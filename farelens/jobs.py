@@ -325,7 +325,7 @@ def merge_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merged_version(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    batch = curation.write_curated(_curated(spark, tables_dir), work_dir(spark, tables_dir, "curated", "merge"))
+    batch = curation.write_batch(_curated(spark, tables_dir), work_dir(spark, tables_dir, "curated", "merge"))
     history = _history(spark, tables_dir)
     merged, stats = curation.merge_into_version(history, batch, tables.destinations(spark, tables_dir),
                                                 work_dir(spark, tables_dir, "history_versions"), RUN_TS)
@@ -515,7 +515,7 @@ def collection_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices of fresh offers predicted by a model trained on the history only."""
     history = _history(spark, tables_dir)
-    fresh = curation.write_curated(_curated(spark, tables_dir), work_dir(spark, tables_dir, "curated", "model"))
+    fresh = curation.write_batch(_curated(spark, tables_dir), work_dir(spark, tables_dir, "curated", "model"))
     fitted = model.train_price_model(history)
     predictions = model.score_offers(fitted, fresh)
     report = model.error_report(predictions, model.destination_mean_baseline(history, fresh))

@@ -3,6 +3,13 @@
 A folder of tables holds one Parquet dataset per table name.  Reading with a
 declared schema (never inference) keeps column types stable across snapshot
 generations and lets Catalyst prune columns and push filters into the scan.
+
+Snapshots, landed files and result pages carry nested or long text that the
+jobs explode and parse row by row before any shuffle.  A scan has one task
+per file split, and a small dataset stored as one row group is a single
+split, so all of that parsing would run in one task.  Those readers spread
+such a scan over the session's default parallelism; a large dataset already
+has more splits than that and is read as it is, with no extra shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +27,17 @@ TABLE_SCHEMAS = {
 }
 
 
+SPREAD_TABLES = {"snapshots", "snapshot_files", "result_pages"}
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -29,7 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread_small_scan(df) if name in SPREAD_TABLES else df
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
