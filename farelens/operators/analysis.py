@@ -276,27 +276,29 @@ def layover_price_points(offers: DataFrame) -> DataFrame:
 def correlation_matrix(offers: DataFrame) -> DataFrame:
     """Pairwise-complete Pearson r over price, duration, lead time, route values, distance.
 
-    One aggregation computes, for every pair, the count of complete rows and
-    the co-moments ``regr_sxx``, ``regr_syy`` and ``regr_sxy``; r is NULL when
-    fewer than two rows or either variable has no spread.
+    Each row is stacked into one (pair, a, b) row per variable pair, and one
+    grouped aggregation computes per pair the count of complete rows and the
+    co-moments ``regr_sxx``, ``regr_syy`` and ``regr_sxy``.  The pairs are few,
+    so the partial aggregates are combined in memory before the shuffle, and
+    the generated code stays small whatever the number of variables.  r is
+    NULL when fewer than two rows or either variable has no spread; a pair
+    without complete rows still appears, with n = 0.
     """
     stats = routes.route_stats(offers).select(
         F.col("origin").alias("_o"), F.col("destination").alias("_d"), "route_competition", "route_frequency")
     cond = (offers["origin"] == stats["_o"]) & (offers["destination"] == stats["_d"])
     t = offers.join(stats, cond, "left").select(
         *[F.col(v).cast("double").alias(v) for v in CORRELATION_VARIABLES])
-    aggs, pairs = [], []
-    for i, a in enumerate(CORRELATION_VARIABLES):
-        for j, b in enumerate(CORRELATION_VARIABLES[: i + 1]):
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            tag = f"{i}_{j}"
-            aggs += [F.count_if(both).alias(f"n_{tag}"), F.regr_sxx(F.col(a), F.col(b)).alias(f"xx_{tag}"),
-                     F.regr_syy(F.col(a), F.col(b)).alias(f"yy_{tag}"), F.regr_sxy(F.col(a), F.col(b)).alias(f"xy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = t.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        n, xx, yy, xy = (F.col(f"{p}_{tag}") for p in ("n", "xx", "yy", "xy"))
-        r = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
-        rows.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), n.alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(CORRELATION_VARIABLES) for b in CORRELATION_VARIABLES[: i + 1]]
+    stacked = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+                        for k, (a, b) in enumerate(pairs)])
+    long = t.select(F.inline(stacked)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    per_pair = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("a", "b").alias("xx"), F.regr_syy("a", "b").alias("yy"),
+        F.regr_sxy("a", "b").alias("xy"))
+    names = t.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, var_a string, var_b string")
+    joined = names.join(F.broadcast(per_pair), "pair", "left")
+    n, xx, yy, xy = (F.col(c) for c in ("n", "xx", "yy", "xy"))
+    r = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
+    return joined.select("var_a", "var_b", F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
