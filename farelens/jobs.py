@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from farelens import schema
 from farelens.functions import calendar, text
-from farelens.operators import (analysis, approx, geography, merge, model, offers, pages, quality, routes,
-                                searches, tertiles)
+from farelens.operators import (analysis, approx, geography, merge, model, offers, pages, price_moves, quality,
+                                routes, searches, tertiles)
 from farelens.plans import curation
 from farelens.session import work_dir
 from farelens.sources import offers_csv, snapshot_files, tables, warehouse
@@ -263,6 +263,11 @@ def temporal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.temporal_features(_history(spark, tables_dir))
 
 
+def schedule_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest fare of every stored schedule per search day, and its change since the previous search."""
+    return price_moves.schedule_price_moves(_history(spark, tables_dir))
+
+
 def build_offer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offers with price, calendar and route features."""
     return routes.build_offer_features(_history(spark, tables_dir))
