@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import geo, text
 
-# DuckDB reference for route distances: Vincenty's iteration as a recursive CTE.
+# Route distances as DuckDB SQL, for checking: Vincenty's iteration as a recursive CTE.
 ROUTE_DISTANCE_SQL = """
 WITH RECURSIVE p AS (
   SELECT destination, lat, lon,
