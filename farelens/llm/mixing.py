@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, row_id: str |
                .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - gap), "key", "row_number")).alias("best"))
                .select("best.row_number"))
     drawn = stored(cut.select("row_number").unionByName(closing).withColumn("drawn", F.lit(1)), "drawn")
-    extra = F.when(F.col("bin") < F.col("end_bin"), 1).otherwise(F.coalesce("drawn", F.lit(0)))
+    extra = F.when(F.col("size") == 0, 0).when(F.col("bin") < F.col("end_bin"), 1).otherwise(F.coalesce("drawn", F.lit(0)))
     return rows.join(drawn, "row_number", "left").select(
         "row_number", "doc_id", "source", "size", "source_size", "target", (F.col("epochs") + extra).cast("int").alias("times"))
 

@@ -49,12 +49,11 @@ def _children(pairs: tuple[np.ndarray, np.ndarray], count: int, step: int) -> tu
     return left[inside], right[inside]
 
 
-def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between ``sets`` (sorted, without repeats, none empty) that connect all similar ones.
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A group number for each of ``sets`` (sorted, without repeats, none empty): similar sets share one.
 
-    Two sets are similar if their intersection has at least ``percent`` of the size of their union.  Every
-    pair returned is similar, and any two similar sets are connected by pairs returned.  Pairs that are
-    connected already are not compared.
+    Two sets are similar if their intersection has at least ``percent`` of the size of their union; groups
+    are what such pairs connect.  Pairs that are connected already are not compared.
     """
     sizes = np.array([len(tokens) for tokens in sets], np.int64)
     order = np.lexsort(([tokens[0] for tokens in sets], sizes))
@@ -77,7 +76,7 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         possible = _possible(levels[height - 1], *pairs, percent)
         pairs = pairs[0][possible], pairs[1][possible]
 
-    group, links = np.arange(len(sets)), []
+    group = np.arange(len(sets))
     for k in np.argsort(pairs[1] - pairs[0], kind="stable"):  # neighbours first: they connect most
         left, right = _children((pairs[0][k : k + 1], pairs[1][k : k + 1]), len(sets), LEAF_SETS)
         apart = group[left] != group[right]
@@ -90,6 +89,5 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
                 continue
             overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap):
-                links.append((int(order[i]), int(order[j])))
                 group[group == group[j]] = group[i]
-    return links
+    return group[np.argsort(order)]
