@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEARCH_STAMP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DEPARTURE_CLOCK = r"^([0-9]{1,2}):([0-9]{2})$"
-ARRIVAL_CLOCK = r"^([0-9]{1,2}):([0-9]{2})(\+([0-9]+))?$"
+SEARCH_STAMP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DEPARTURE_CLOCK = r"^([0-9]{1,2}):([0-9]{2})\z"
+ARRIVAL_CLOCK = r"^([0-9]{1,2}):([0-9]{2})(\+([0-9]+))?\z"
 
-# Largest day offset accepted on an arrival clock; beyond it no timestamp exists.
-MAX_ARRIVAL_DAYS = 1_000_000
+# The longest interval in whole days; added to any date, it passes the last timestamp.
+MAX_INTERVAL_DAYS = 106_751_990
 
 # Trip length classes: upper bound in minutes (inclusive) and label.
 FLIGHT_TYPES = [(90, "très_court"), (180, "court"), (360, "moyen"), (720, "long")]
@@ -80,9 +80,8 @@ def arrival_timestamp(flight_date, clock) -> Column:
     valid, hour, minute = _clock(clock, ARRIVAL_CLOCK)
     marker = F.regexp_extract(clock, ARRIVAL_CLOCK, 4)
     days = F.when(marker == "", F.lit(0)).otherwise(marker.try_cast("int"))
-    ok = valid & day.isNotNull() & days.isNotNull() & (days <= MAX_ARRIVAL_DAYS)
-    arrival_day = F.date_add(day, F.when(ok, days).otherwise(F.lit(0)))
-    return F.when(ok, _at(arrival_day, hour, minute))
+    interval = F.make_dt_interval(days=F.when(days <= MAX_INTERVAL_DAYS, days))
+    return F.when(valid & day.isNotNull(), F.try_add(_at(day, hour, minute), interval))
 
 
 def days_until(search_date, flight_date) -> Column:

@@ -57,7 +57,7 @@ def parse_price(c) -> Column:
     Comma decimals, blanks and the missing marker give NULL.
     """
     s = F.regexp_replace(_col(c), PRICE_NOISE, "")
-    return F.when(s.rlike("^[0-9]+([.][0-9]+)?$"), s.try_cast("double"))
+    return F.when(s.rlike(r"^[0-9]+([.][0-9]+)?\z"), s.try_cast("double"))
 
 
 def schedule_parts(raw_departure) -> tuple[Column, Column]:
@@ -76,15 +76,16 @@ def parse_minutes(c) -> Column:
 
     Hours are the digits directly before the first ``h``; minutes the digits
     directly before ``min``, or else directly after that ``h``.  A missing
-    part counts 0; with neither part the value is NULL.
+    part counts 0; with neither part, or with more minutes than an integer
+    holds, the value is NULL.
     """
     c = _col(c)
     hours = F.regexp_extract(c, "^[^h]*?([0-9]+)h", 1)
     before_min = F.regexp_extract(c, "([0-9]+)min", 1)
     after_h = F.regexp_extract(c, "^[^h]*h([0-9]+)", 1)
     minutes = F.when(before_min != "", before_min).otherwise(after_h)
-    total = (F.coalesce(F.nullif(hours, F.lit("")).try_cast("bigint"), F.lit(0)) * 60
-             + F.coalesce(F.nullif(minutes, F.lit("")).try_cast("bigint"), F.lit(0)))
+    number = lambda digits: F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int")).cast("bigint")
+    total = number(hours) * 60 + number(minutes)
     return F.when((hours != "") | (minutes != ""), total.try_cast("int"))
 
 

@@ -178,8 +178,8 @@ def read_card(card: _Node) -> dict:
     }
 
 
-def parse_page(html: str | None, max_cards: int = MAX_CARDS) -> tuple[int, bool, list[dict]]:
-    """Card count, block-class flag and the fields of the first ``max_cards`` cards."""
+def parse_page(html: str | None, max_cards: int | None = None) -> tuple[int, bool, list[dict]]:
+    """Card count, block-class flag and the fields of all cards, or of the first ``max_cards``."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
@@ -188,7 +188,7 @@ def parse_page(html: str | None, max_cards: int = MAX_CARDS) -> tuple[int, bool,
     return len(builder.cards), builder.has_block_class, cards
 
 
-def parse_batches(batches: Iterator[pd.DataFrame], max_cards: int) -> Iterator[pd.DataFrame]:
+def parse_batches(batches: Iterator[pd.DataFrame], max_cards: int | None) -> Iterator[pd.DataFrame]:
     names = [f.name for f in PARSED_SCHEMA.fields]
     for pdf in batches:
         rows = []

@@ -25,12 +25,12 @@ from farelens.operators.card_reader import CHALLENGE_PHRASES, MAX_CARDS, PARSED_
 cloudpickle.register_pickle_by_value(card_reader)
 
 
-def parse_pages(pages: DataFrame, max_cards: int = MAX_CARDS) -> DataFrame:
+def parse_pages(pages: DataFrame, max_cards: int | None = None) -> DataFrame:
     """One row per extracted card (or one placeholder row for a page without any).
 
     Page-level columns repeat on each card: the page hash, the challenge-text
     flag computed in Spark, the total card count and the block-class flag.
-    Only the first ``max_cards`` cards are read; later ones are never extracted.
+    All cards are read, or only the first ``max_cards`` of each page.
     """
     lowered = F.lower(F.col("html"))
     challenge = None
