@@ -27,14 +27,15 @@ ASCII_SPACE = " \t\n\r\f\v"
 CARD_FIELDS = ["departure_time", "arrival_time", "duration", "price", "destination_airport", "is_direct",
                "checked_baggage", "hand_baggage", "layover_airport", "layover_title", "fare_label"]
 
+CARD = T.StructType([*[T.StructField(f, T.StringType()) for f in CARD_FIELDS],
+                     T.StructField("airlines", T.ArrayType(T.StringType()))])
+
 PARSED_SCHEMA = T.StructType(
     [T.StructField("url", T.StringType()), T.StructField("search_date", T.StringType()),
      T.StructField("destination", T.StringType()), T.StructField("origin", T.StringType()),
      T.StructField("page_hash", T.LongType()), T.StructField("challenge_text", T.BooleanType()),
      T.StructField("n_cards", T.IntegerType()), T.StructField("has_block_class", T.BooleanType()),
-     T.StructField("offer_pos", T.IntegerType())]
-    + [T.StructField(f, T.StringType()) for f in CARD_FIELDS]
-    + [T.StructField("airlines", T.ArrayType(T.StringType()))]
+     T.StructField("cards", T.ArrayType(CARD))]
 )
 
 
@@ -178,30 +179,20 @@ def read_card(card: _Node) -> dict:
     }
 
 
-def parse_page(html: str | None, max_cards: int | None = None) -> tuple[int, bool, list[dict]]:
-    """Card count, block-class flag and the fields of all cards, or of the first ``max_cards``."""
+def parse_page(html: str | None, read_fields: bool = True) -> tuple[int, bool, list[dict]]:
+    """Card count, block-class flag and, if ``read_fields``, the fields of every card."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
         builder.close()
-    cards = [read_card(c) for c in builder.cards[:max_cards]]
+    cards = [read_card(c) for c in builder.cards] if read_fields else []
     return len(builder.cards), builder.has_block_class, cards
 
 
-def parse_batches(batches: Iterator[pd.DataFrame], max_cards: int | None) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in PARSED_SCHEMA.fields]
+def parse_batches(batches: Iterator[pd.DataFrame], read_fields: bool) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
-        for rec in pdf.itertuples(index=False):
-            n_cards, blocked, cards = parse_page(rec.html, max_cards)
-            page = {"url": rec.url, "search_date": rec.search_date, "destination": rec.destination,
-                    "origin": rec.origin, "page_hash": rec.page_hash, "challenge_text": rec.challenge_text,
-                    "n_cards": n_cards, "has_block_class": blocked}
-            if not cards:
-                rows.append({**page, "offer_pos": None, **{f: None for f in CARD_FIELDS}, "airlines": None})
-            for pos, card in enumerate(cards):
-                rows.append({**page, "offer_pos": pos, **card})
-        out = pd.DataFrame(rows, columns=names)
-        out["offer_pos"] = out["offer_pos"].astype("Int32")
-        out["n_cards"] = out["n_cards"].astype("int32")
-        yield out
+        parsed = [parse_page(html, read_fields) for html in pdf["html"]]
+        out = pdf.drop(columns="html")
+        for position, name in enumerate(["n_cards", "has_block_class", "cards"]):
+            out[name] = pd.Series([page[position] for page in parsed], index=out.index, dtype=object)
+        yield out.astype({"n_cards": "int32", "has_block_class": "bool"})

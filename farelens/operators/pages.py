@@ -7,9 +7,9 @@ parser is a small tree builder; field rules are applied per card and never
 look outside the card.  Everything else (duplicate pages, fare class names,
 layover titles, the direct flag) is done with Spark expressions.
 
-Large pages are parsed where they are stored and only the extracted cards
-move: duplicate rows of one page are resolved afterwards by a hash of the
-page text, so the HTML itself is never shuffled.
+Large pages are parsed once, where they are stored, into one row per page with
+its list of cards.  Duplicate rows of one page are resolved afterwards by a
+hash of the page text, so the HTML itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -24,34 +24,26 @@ from farelens.operators.card_reader import CHALLENGE_PHRASES, MAX_CARDS, PARSED_
 
 cloudpickle.register_pickle_by_value(card_reader)
 
+PAGE_KEY = ["url", "search_date"]
 
-def parse_pages(pages: DataFrame, max_cards: int | None = None) -> DataFrame:
-    """One row per extracted card (or one placeholder row for a page without any).
 
-    Page-level columns repeat on each card: the page hash, the challenge-text
-    flag computed in Spark, the total card count and the block-class flag.
-    All cards are read, or only the first ``max_cards`` of each page.
+def parse_pages(pages: DataFrame, read_fields: bool = True) -> DataFrame:
+    """One row per (url, search_date) with its card count, block signs and cards.
+
+    Of rows with the same key but different text, the smallest text hash
+    counts.  Without ``read_fields`` the cards are only counted.
     """
     lowered = F.lower(F.col("html"))
-    challenge = None
+    challenge = F.lit(False)
     for phrase in CHALLENGE_PHRASES:
-        hit = F.coalesce(lowered.contains(phrase), F.lit(False))
-        challenge = hit if challenge is None else (challenge | hit)
-    prepared = pages.select("url", "search_date", "destination", "origin", "html",
-                            F.xxhash64("html").alias("page_hash"), challenge.alias("challenge_text"))
+        challenge = challenge | F.coalesce(lowered.contains(phrase), F.lit(False))
+    prepared = pages.select("url", "search_date", "destination", "origin",
+                            F.xxhash64("html").alias("page_hash"), challenge.alias("challenge_text"), "html")
     parse = card_reader.parse_batches
-    return prepared.mapInPandas(lambda it: parse(it, max_cards), PARSED_SCHEMA)
-
-
-def _one_instance_per_page(parsed: DataFrame) -> DataFrame:
-    """Keep the cards of one stored instance per (url, search_date)."""
-    chosen = (parsed.groupBy("url", "search_date").agg(F.min("page_hash").alias("_h"))
-              .withColumnsRenamed({"url": "_u", "search_date": "_s"}))
-    cond = (parsed["url"].eqNullSafe(F.col("_u")) & parsed["search_date"].eqNullSafe(F.col("_s"))
-            & (parsed["page_hash"] == F.col("_h")))
-    kept = parsed.join(chosen, cond, "left_semi")
-    # identical duplicate rows give identical cards; keep one of each
-    return kept.dropDuplicates(["url", "search_date", "offer_pos"])
+    parsed = prepared.mapInPandas(lambda batches: parse(batches, read_fields), PARSED_SCHEMA)
+    values = [c for c in parsed.columns if c not in PAGE_KEY]
+    chosen = parsed.groupBy(*PAGE_KEY).agg(F.min_by(F.struct(*values), "page_hash").alias("page"))
+    return chosen.select(*PAGE_KEY, "page.*")
 
 
 def page_status_column():
@@ -62,10 +54,7 @@ def page_status_column():
 
 def screen_pages(parsed: DataFrame) -> DataFrame:
     """Per page: ``challenge``, ``empty`` (no cards) or ``ok``, with the card count."""
-    pages = _one_instance_per_page(parsed).select(
-        "url", "search_date", "destination", "n_cards", "challenge_text", "has_block_class").dropDuplicates(
-        ["url", "search_date"])
-    return pages.select("url", "search_date", "destination", page_status_column().alias("page_status"), "n_cards")
+    return parsed.select("url", "search_date", "destination", page_status_column().alias("page_status"), "n_cards")
 
 
 def first_offers_per_search(parsed: DataFrame, max_cards: int = MAX_CARDS) -> DataFrame:
@@ -75,10 +64,14 @@ def first_offers_per_search(parsed: DataFrame, max_cards: int = MAX_CARDS) -> Da
                            F.least(F.col("n_cards"), F.lit(max_cards)).cast("int").alias("n_kept"))
 
 
+def _cards(parsed: DataFrame) -> DataFrame:
+    return parsed.select(*PAGE_KEY, "origin", F.posexplode("cards").alias("offer_pos", "card")).select(
+        *PAGE_KEY, "origin", "offer_pos", "card.*")
+
+
 def extract_offers(parsed: DataFrame) -> DataFrame:
-    """Raw offers of the saved pages, one row per card read."""
-    cards = _one_instance_per_page(parsed).where(F.col("offer_pos").isNotNull())
-    return cards.select(
+    """Raw offers of the saved pages, one row per card."""
+    return _cards(parsed).select(
         "url", "search_date", "offer_pos", "departure_time", "arrival_time", "duration", "price",
         F.col("origin").alias("origin_airport"), "destination_airport", "is_direct", "checked_baggage",
         "hand_baggage", "layover_airport", text.layover_title("layover_title").alias("layover_duration"),
@@ -86,6 +79,5 @@ def extract_offers(parsed: DataFrame) -> DataFrame:
 
 
 def detect_direct(parsed: DataFrame) -> DataFrame:
-    """Direct flag of every card read, from its stops label."""
-    cards = _one_instance_per_page(parsed).where(F.col("offer_pos").isNotNull())
-    return cards.select("url", "search_date", "offer_pos", (F.col("is_direct") == "true").alias("is_direct"))
+    """Direct flag of every card, from its stops label."""
+    return _cards(parsed).select("url", "search_date", "offer_pos", (F.col("is_direct") == "true").alias("is_direct"))

@@ -33,17 +33,12 @@ SNAPSHOTS = T.StructType([
     T.StructField("flights", T.ArrayType(RAW_OFFER)),
 ])
 
-# The JSON body of one delivered snapshot file; unknown keys are dropped.
-SNAPSHOT_BODY = T.StructType([
-    *[T.StructField(f, S) for f in HEADER_FIELDS],
-    T.StructField("flights", T.ArrayType(T.StructType(
-        [T.StructField(f, S) for f in RAW_OFFER_TEXT_FIELDS[:11]]
-        + [T.StructField("airlines", T.ArrayType(S)), T.StructField("fare_class", S)]))),
-    T.StructField("_corrupt_record", S),
-])
-
-SNAPSHOT_HEADER_BODY = T.StructType([*[T.StructField(f, S) for f in HEADER_FIELDS],
-                                     T.StructField("_corrupt_record", S)])
+# The JSON body of one delivered snapshot file, its cards still as JSON text, and
+# one card; unknown keys are dropped.
+SNAPSHOT_DOCUMENT = T.StructType([*[T.StructField(f, S) for f in HEADER_FIELDS], T.StructField("flights", T.ArrayType(S))])
+SNAPSHOT_CARD = T.StructType(
+    [T.StructField(f, S) for f in RAW_OFFER_TEXT_FIELDS[:11]]
+    + [T.StructField("airlines", T.ArrayType(S)), T.StructField("fare_class", S)])
 
 SNAPSHOT_FILES = T.StructType([
     T.StructField("file_path", S), T.StructField("landed_at", T.TimestampType()), T.StructField("body", S),

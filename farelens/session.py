@@ -46,24 +46,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Uses the folder already set on the context or named by
-    ``spark.checkpoint.dir``.  A local session without one gets a new private
-    folder; a cluster session without one is a configuration error, because a
-    machine-local folder would not survive the loss of an executor.
+    This is the folder that ``spark.checkpoint.dir`` names, or the one set on
+    the context, without the subfolder that Spark adds for each application:
+    what one application wrote, the next one finds.  A local session without
+    one gets a new private folder; a cluster session without one is a
+    configuration error, because a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    folder = tempfile.mkdtemp(prefix="farelens-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+        return configured.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="farelens-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def work_dir(spark: SparkSession, scope: str, *parts: str) -> str:

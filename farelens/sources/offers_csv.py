@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from farelens import schema
 
 FOLDER_COLUMN = "source_folder"
+TEXT_COLUMNS = [n for n, t in schema.CURATED_COLUMNS if isinstance(t, T.StringType)]
 # Partition column of an export; it duplicates source_folder so that every
 # file still carries all columns of the table.
 EXPORT_PARTITION = "folder"
@@ -30,22 +31,27 @@ FALSE_TEXTS = ["False", "false"]
 WRITE_OPTIONS = {
     "header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# Texts that stand for an empty text, or for one more backslash than they show.
+BACKSLASHES = r"\A\\*\z"
 
 
 def write_offers_csv(offers: DataFrame, path: str) -> None:
     """Write ``offers`` as fully quoted CSV, one directory per source folder.
 
-    NULL is an empty field and an empty string is a quoted empty field, so the
-    two stay apart when the files are read back.
+    NULL is an empty field.  As every field is quoted, an empty text needs
+    another sign: it is written as one backslash, and a text of nothing but
+    backslashes gets one more.  All other texts are written as they are.
     """
-    out = offers.withColumn(EXPORT_PARTITION, F.col(FOLDER_COLUMN)).hint("rebalance", EXPORT_PARTITION)
+    marked = {n: F.when(F.col(n).rlike(BACKSLASHES), F.concat(n, F.lit("\\"))).otherwise(F.col(n)) for n in TEXT_COLUMNS}
+    out = offers.withColumn(EXPORT_PARTITION, F.col(FOLDER_COLUMN)).withColumns(marked).hint("rebalance", EXPORT_PARTITION)
     out.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(EXPORT_PARTITION).csv(path)
 
 
 def rows_per_folder(spark: SparkSession, path: str) -> DataFrame:
     """Data lines written per source folder, counted from the files."""
-    back = read_offers_csv(spark, path)
+    back = read_exported_offers(spark, path)
     return back.groupBy(FOLDER_COLUMN).agg(F.count(F.lit(1)).alias("rows_written"))
 
 
@@ -78,7 +84,7 @@ def read_offers_csv(spark: SparkSession, path: str, folders: list[str] | None =
     ``folders``, only the directories of those folders are listed and read.
     """
     reader = spark.read.options(header="true", quote='"', escape='"', encoding="UTF-8", nullValue="",
-                                emptyValue="", mode="PERMISSIVE")
+                                emptyValue="", mode="PERMISSIVE", multiLine="true")
     raw = reader.schema(_text_schema(True)).csv(path)
     if folders is not None:
         raw = raw.where(F.col(EXPORT_PARTITION).isin(folders))
@@ -88,8 +94,10 @@ def read_offers_csv(spark: SparkSession, path: str, folders: list[str] | None =
 
 
 def read_exported_offers(spark: SparkSession, path: str) -> DataFrame:
-    """Read back an export of this module exactly: quoted empty text stays empty."""
-    reader = spark.read.options(header="true", quote='"', escape='"', encoding="UTF-8",
+    """Read back an export of this module exactly, with outer spaces, line breaks and empty texts."""
+    reader = spark.read.options(header="true", quote='"', escape='"', encoding="UTF-8", multiLine="true", lineSep="\n",
                                 timestampNTZFormat=TIMESTAMP_FORMAT, dateFormat="yyyy-MM-dd")
     fields = [T.StructField(n, t) for n, t in schema.CURATED_COLUMNS] + [T.StructField(EXPORT_PARTITION, T.StringType())]
-    return reader.schema(T.StructType(fields)).csv(path).select(*schema.CURATED_NAMES)
+    texts = {n: F.when(F.col(n).rlike(BACKSLASHES), F.substring(F.col(n), F.lit(2), F.length(n))).otherwise(F.col(n))
+             for n in TEXT_COLUMNS}
+    return reader.schema(T.StructType(fields)).csv(path).withColumns(texts).select(*schema.CURATED_NAMES)

@@ -3,18 +3,14 @@
 A folder of tables holds one Parquet dataset per table name.  Reading with a
 declared schema (never inference) keeps column types stable across snapshot
 generations and lets Catalyst prune columns and push filters into the scan.
-
-Snapshots, landed files and result pages carry nested or long text that the
-jobs explode and parse row by row before any shuffle.  A scan has one task
-per file split, and a small dataset stored as one row group is a single
-split, so all of that parsing would run in one task.  Those readers spread
-such a scan over the session's default parallelism; a large dataset already
-has more splits than that and is read as it is, with no extra shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens import schema
 
@@ -57,3 +53,15 @@ def result_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "offer_history")
+
+
+def fingerprint(*inputs: DataFrame) -> str:
+    """Short text that changes when a file of the given tables is added, removed or replaced.
+
+    Reads only the name, size and time of each file, no column; one number
+    reaches the driver.  An input without rows adds nothing.
+    """
+    files = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for t in inputs]
+    seen = reduce(DataFrame.unionAll, files).distinct()
+    mixed = seen.agg(F.bit_xor(F.xxhash64(*seen.columns)).alias("mixed")).first()["mixed"]
+    return f"{(mixed or 0) % 2**64:016x}"
