@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelens import schema
 from farelens.functions import calendar, text
-from farelens.operators import (analysis, approx, geography, merge, model, offers, pages, price_moves, quality,
+from farelens.operators import (analysis, approx, fares, geography, merge, model, offers, pages, price_moves, quality,
                                 routes, searches, tertiles)
 from farelens.plans import curation
 from farelens.session import work_dir
@@ -33,7 +33,12 @@ RUN_TS = "20250516_000000"
 
 
 def _write_json(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.write.mode("overwrite").json(path)
+
+
+def _version_name(run_ts: str, *inputs: DataFrame) -> str:
+    """Name of the version that a run over ``inputs`` writes: changed inputs never find an earlier result."""
+    return f"{run_ts}-{tables.fingerprint(*inputs)}"
 
 
 def _typed_snapshot_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +273,31 @@ def schedule_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_moves.schedule_price_moves(_history(spark, tables_dir))
 
 
+def cheapest_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many weeks ahead each route is cheapest, and what that saves."""
+    return fares.cheapest_lead_time(_history(spark, tables_dir))
+
+
+def fare_class_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each airline's fare classes cost relative to the cheapest class of the route."""
+    return fares.fare_class_premium(_history(spark, tables_dir))
+
+
+def price_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each airline, fare class, weekday, season and so on adds to the price, all else equal."""
+    return fares.price_factors(_history(spark, tables_dir))
+
+
+def current_best_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare board: the cheapest offer of the latest search per route and flight date."""
+    # routes are told apart by the text as stored, not as cleaned
+    stored = {"stored_origin": F.col("origin"), "stored_destination": F.col("destination")}
+    keep = ("source_path", *stored)
+    raw = offers.flatten_offers(tables.snapshots(spark, tables_dir).withColumns(stored), [*schema.HEADER_FIELDS, *keep])
+    typed = offers.typed_offer_columns(raw, keep).drop("origin", "destination")
+    return fares.current_best_fares(typed.withColumnsRenamed({"stored_origin": "origin", "stored_destination": "destination"}))
+
+
 def build_offer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offers with price, calendar and route features."""
     return routes.build_offer_features(_history(spark, tables_dir))
@@ -331,9 +361,10 @@ def merge_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merged_version(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     batch = curation.write_batch(_curated(spark, tables_dir), work_dir(spark, tables_dir, "curated", "merge"))
-    history = _history(spark, tables_dir)
-    merged, stats = curation.merge_into_version(history, batch, tables.destinations(spark, tables_dir),
-                                                work_dir(spark, tables_dir, "history_versions"), RUN_TS)
+    history, destinations = _history(spark, tables_dir), tables.destinations(spark, tables_dir)
+    version = _version_name(RUN_TS, history, destinations, tables.snapshots(spark, tables_dir))
+    merged, stats = curation.merge_into_version(history, batch, destinations,
+                                                work_dir(spark, tables_dir, "history_versions"), version)
     return merged, stats, batch
 
 
@@ -353,8 +384,10 @@ def merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored offer table kept as an immutable version, read back."""
     root = work_dir(spark, tables_dir, "offer_versions")
-    warehouse.write_version(_history(spark, tables_dir), root, VERSION_TS)
-    return warehouse.read_version(spark, root, VERSION_TS, schema.CURATED_NAMES)
+    history = _history(spark, tables_dir)
+    version = _version_name(VERSION_TS, history)
+    warehouse.write_version(history, root, version)
+    return warehouse.read_version(spark, root, version, schema.CURATED_NAMES)
 
 
 # ---- export, publish, stage ---------------------------------------------------------------------------
@@ -395,8 +428,8 @@ def run_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
         curated=work_dir(spark, tables_dir, "run", "curated"),
         versions=work_dir(spark, tables_dir, "run", "versions"),
         warehouse=work_dir(spark, tables_dir, "warehouse", warehouse.OFFERS_TABLE))
-    return curation.run_curation(spark, tables.snapshots(spark, tables_dir), _history(spark, tables_dir),
-                                 tables.destinations(spark, tables_dir), paths, RUN_TS)
+    inputs = tables.snapshots(spark, tables_dir), _history(spark, tables_dir), tables.destinations(spark, tables_dir)
+    return curation.run_curation(spark, *inputs, paths, _version_name(RUN_TS, *inputs))
 
 
 # ---- quality ------------------------------------------------------------------------------------------
@@ -443,20 +476,21 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- landed raw files ---------------------------------------------------------------------------------
 
-def _parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshot_files.parse_bodies(snapshot_files.latest_deliveries(tables.snapshot_files(spark, tables_dir)))
+def _parsed_files(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    return snapshot_files.store_parsed(tables.snapshot_files(spark, tables_dir),
+                                       work_dir(spark, tables_dir, job, "parsed"))
 
 
 def scan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable snapshot documents; unreadable files go to the rejects table."""
-    docs, rejects = snapshot_files.scan_snapshots(tables.snapshot_files(spark, tables_dir))
-    rejects.write.mode("overwrite").parquet(work_dir(spark, tables_dir, "ingest", "rejects"))
+    docs, rejects = snapshot_files.scan_snapshots(_parsed_files(spark, tables_dir, "scan"))
+    rejects.write.mode("overwrite").parquet(work_dir(spark, tables_dir, "scan", "rejects"))
     return docs
 
 
 def ingest_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw offers of the landed files, with quarantine and per-folder metrics written."""
-    parsed = _parsed_files(spark, tables_dir)
+    parsed = _parsed_files(spark, tables_dir, "ingest")
     parsed.where(F.col("reason").isNotNull()).select("file_path", "source_folder", "source_file", "reason").write \
         .mode("overwrite").parquet(work_dir(spark, tables_dir, "ingest", "quarantine"))
     _write_json(snapshot_files.ingest_metrics(parsed), work_dir(spark, tables_dir, "ingest", "metrics"))
@@ -465,23 +499,23 @@ def ingest_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, errors and offers per folder and overall, saved with the error messages."""
-    parsed = _parsed_files(spark, tables_dir)
+    parsed = _parsed_files(spark, tables_dir, "ingest_metrics")
     metrics = snapshot_files.ingest_metrics(parsed)
-    _write_json(metrics, work_dir(spark, tables_dir, "ingest", "metrics"))
+    _write_json(metrics, work_dir(spark, tables_dir, "ingest_metrics", "metrics"))
     errors = parsed.where(F.col("reason").isNotNull() | F.col("flights").isNull()).select(
         "source_folder", "source_file", F.coalesce(F.col("reason"), F.lit("no flights list")).alias("message"))
-    _write_json(errors, work_dir(spark, tables_dir, "ingest", "errors"))
+    _write_json(errors, work_dir(spark, tables_dir, "ingest_metrics", "errors"))
     return metrics
 
 
 # ---- result pages and the collection work list ----------------------------------------------------------
 
-def _parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.parse_pages(tables.result_pages(spark, tables_dir))
+def _parsed_pages(spark: SparkSession, tables_dir: str, read_fields: bool = True) -> DataFrame:
+    return pages.parse_pages(tables.result_pages(spark, tables_dir), read_fields)
 
 
 def screen_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.screen_pages(_parsed_pages(spark, tables_dir))
+    return pages.screen_pages(_parsed_pages(spark, tables_dir, read_fields=False))
 
 
 def extract_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +523,7 @@ def extract_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_offers_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.first_offers_per_search(_parsed_pages(spark, tables_dir))
+    return pages.first_offers_per_search(_parsed_pages(spark, tables_dir, read_fields=False))
 
 
 def detect_direct(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,17 +56,18 @@ def drop_empty_offers(offers: DataFrame) -> DataFrame:
     return offers.where(~empty)
 
 
-def typed_offer_columns(raw: DataFrame) -> DataFrame:
+def typed_offer_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every raw field of flattened offers into its curated type.
 
     Text fields lose their missing markers, prices and durations become
     numbers, the schedule is split into two clocks, dates and timestamps are
-    typed, and the calendar labels and schedule id are derived.
+    typed, and the calendar labels and schedule id are derived.  Columns named
+    in ``keep`` are passed through.
     """
     dep, arr = text.schedule_parts("departure_time")
     stamp = calendar.search_timestamp("search_date")
     out = raw.select(
-        *OFFER_KEY,
+        *OFFER_KEY, *keep,
         stamp.alias("search_date_with_hour"),
         calendar.strict_date("flight_date").alias("flight_date"),
         *[text.missing_to_null(c).alias(c) for c in ("origin", "destination", "destination_city", "url")],
