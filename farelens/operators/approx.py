@@ -13,8 +13,8 @@ from farelens.functions import text
 
 # Rank error of the quantile sketch is about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
-# Registers of the distinct-count sketch: 2^12, a relative error near 1.6%.
-HLL_LG_K = 12
+# Registers of the distinct-count sketch: 2^14, a relative error near 0.8%.
+HLL_LG_K = 14
 
 
 def approx_price_quantiles(flat_offers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
