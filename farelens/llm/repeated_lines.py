@@ -1,6 +1,7 @@
 """Removing passages that repeat across documents, by windows of three consecutive lines.
 
-Each window gets a hash.  Where a window occurs again, in a later document or further down, its lines are
+A long line is a window of its own, and so is a whole text of fewer than three lines.  Each window gets a
+hash.  Where a window occurs again, in a later document or further down, its lines are
 covered; overlapping windows merge into longer passages.  Covered lines are removed, except those that
 also belong to a first occurrence.
 """
@@ -12,31 +13,41 @@ from pyspark.sql import DataFrame, functions as F
 from farelens.llm.shared import SPACE, numbered, stored
 
 WINDOW = 3
+LONG_LINE = rf"^(?:[{SPACE}]*+[^{SPACE}]++){{51}}"  # over 50 words
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) without the passages that came before.
 
     The first occurrence is that with the smallest ``doc_id`` (null ids last).  Lines end at line feeds and
-    must be identical.  Windows without a word don't count, and texts of fewer than three lines stay as they
-    are, as do null texts.  Other columns are ignored.  An empty table gives an empty result.
+    must be identical.  Windows without a word don't count, and null texts stay as they are.  A text whose
+    lines all came before is left empty.  Other columns are ignored.  An empty table gives an empty result.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and the remaining ``text``.
     """
     rows = numbered(docs.select("doc_id", "text"), "row")
     lines = F.split("text", "\n")
-    window = F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW), lambda i: F.when(
-        F.exists(F.slice("lines", i + 1, WINDOW), lambda line: line.rlike(f"[^{SPACE}]")), F.xxhash64(F.slice("lines", i + 1, WINDOW))))
-    windows = stored(rows.select("row", "doc_id", lines.alias("lines")).where(F.size("lines") >= WINDOW)
-                     .select("row", "doc_id", F.posexplode(window).alias("at", "window")).where("window is not null"), "windows")
+    size = F.size("lines")
+
+    def window(at, length):
+        part = F.slice("lines", at + 1, length)
+        return F.when(F.exists(part, lambda line: line.rlike(f"[^{SPACE}]")),
+                      F.struct(at.alias("at"), length.alias("length"), F.xxhash64(part).alias("window")))
+
+    length = F.least(size, F.lit(WINDOW))
+    long = F.filter(F.sequence(F.lit(0), size - 1), lambda at: (size > 1) & F.get("lines", at).rlike(LONG_LINE))
+    found = F.concat(F.transform(F.sequence(F.lit(0), size - length), lambda at: window(at, length)),
+                     F.transform(long, lambda at: window(at, F.lit(1))))
+    windows = stored(rows.where("text is not null").select("row", "doc_id", lines.alias("lines"))
+                     .select("row", "doc_id", F.explode(found).alias("found")).where("found is not null").select("row", "doc_id", "found.*"), "windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "at")
     repeated = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times"))
                       .where("times > 1").select("window", "first.row", "first.at").toDF("window", "first_row", "first_at"), "repeated")
     first = (F.col("row") == F.col("first_row")) & (F.col("at") == F.col("first_at"))
+    places = F.sequence("at", F.col("at") + F.col("length") - 1)
     found = windows.join(repeated, "window").groupBy("row").agg(
-        F.collect_list(F.when(~first, F.col("at"))).alias("later"), F.collect_list(F.when(first, F.col("at"))).alias("first"))
-    covered = lambda starts: F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW - 1)))
-    found = stored(found.select("row", F.array_except(covered("later"), covered("first")).alias("covered")).where(F.size("covered") > 0), "covered")
+        F.flatten(F.collect_list(F.when(~first, places))).alias("later"), F.flatten(F.collect_list(F.when(first, places))).alias("first"))
+    found = stored(found.select("row", F.array_except("later", "first").alias("covered")).where(F.size("covered") > 0), "covered")
 
     left = F.filter(lines, lambda line, at: ~F.array_contains("covered", at))
     return rows.join(found, "row", "left").select(

@@ -35,3 +35,10 @@ def test_later_passages_go_and_first_ones_stay(spark):
         assert (row.n_lines, row.n_removed) == (len(lines), len(gone))
         assert row.text == (None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone))
     assert len(got) == len(rows)
+
+
+def test_long_lines_and_short_texts_count_alone(spark):
+    long, short = " ".join(f"w{i}" for i in range(51)), " ".join(f"w{i}" for i in range(50))
+    texts = [f"a\n{long}\nb\n{short}", f"c\n{long}\nd\n{short}", long, f"{long}\ne", "one line", "one line", "two\nlines", "two\nlines", "two", " ", " "]
+    got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row.text for row in sorted(got)] == [texts[0], f"c\nd\n{short}", "", "e", "one line", "", "two\nlines", "", "two", " ", " "]
