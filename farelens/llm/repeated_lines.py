@@ -2,8 +2,8 @@
 
 A long line is a window of its own, and so is a whole text of fewer than three lines.  Each window gets a
 hash.  Where a window occurs again, in a later document or further down, its lines are
-covered; overlapping windows merge into longer passages.  Covered lines are removed, except those that
-also belong to a first occurrence.
+covered; overlapping windows merge into longer passages.  Covered lines are removed: each still
+stands at an earlier place.
 """
 
 from __future__ import annotations
@@ -43,11 +43,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "at")
     repeated = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times"))
                       .where("times > 1").select("window", "first.row", "first.at").toDF("window", "first_row", "first_at"), "repeated")
-    first = (F.col("row") == F.col("first_row")) & (F.col("at") == F.col("first_at"))
+    later = (F.col("row") != F.col("first_row")) | (F.col("at") != F.col("first_at"))
     places = F.sequence("at", F.col("at") + F.col("length") - 1)
-    found = windows.join(repeated, "window").groupBy("row").agg(
-        F.flatten(F.collect_list(F.when(~first, places))).alias("later"), F.flatten(F.collect_list(F.when(first, places))).alias("first"))
-    found = stored(found.select("row", F.array_except("later", "first").alias("covered")).where(F.size("covered") > 0), "covered")
+    found = windows.join(repeated, "window").where(later).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("covered"))
+    found = stored(found, "covered")
 
     left = F.filter(lines, lambda line, at: ~F.array_contains("covered", at))
     return rows.join(found, "row", "left").select(

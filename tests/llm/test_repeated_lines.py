@@ -13,24 +13,19 @@ def test_later_passages_go_and_first_ones_stay(spark):
     rows = [(i, text, 1) for i, text in enumerate(texts)] + [(None, texts[1], 1)]
     got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, row long")).collect()
 
-    seen, want = {}, {}
+    seen, want = set(), {}
     for doc_id, text, _ in rows:
         lines = [] if text is None else text.split("\n")
-        later, first = set(), set()
+        later = set()
         for i in range(len(lines) - 2):
             window = tuple(lines[i : i + 3])
             if any(line.strip() for line in window):
-                (later if window in seen else first).update(range(i, i + 3) if window in seen else [i])
-                seen.setdefault(window, (doc_id, i))
-        want[doc_id] = (lines, later, first)
-    repeated = {}
-    for lines, *_ in want.values():
-        for i in range(len(lines) - 2):
-            repeated[tuple(lines[i : i + 3])] = repeated.get(tuple(lines[i : i + 3]), 0) + 1
+                if window in seen:
+                    later.update(range(i, i + 3))
+                seen.add(window)
+        want[doc_id] = (lines, later)
     for row in got:
-        lines, later, first = want[row.doc_id]
-        kept_first = {i + k for i in first if repeated[tuple(lines[i : i + 3])] > 1 for k in range(3)}
-        gone = later - kept_first
+        lines, gone = want[row.doc_id]
         text = dict((r[0], r[1]) for r in rows)[row.doc_id]
         assert (row.n_lines, row.n_removed) == (len(lines), len(gone))
         assert row.text == (None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone))
@@ -42,3 +37,9 @@ def test_long_lines_and_short_texts_count_alone(spark):
     texts = [f"a\n{long}\nb\n{short}", f"c\n{long}\nd\n{short}", long, f"{long}\ne", "one line", "one line", "two\nlines", "two\nlines", "two", " ", " "]
     got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [row.text for row in sorted(got)] == [texts[0], f"c\nd\n{short}", "", "e", "one line", "", "two\nlines", "", "two", " ", " "]
+
+
+def test_a_shared_passage_goes_from_a_text_that_has_later_copies(spark):
+    copied = "x\np\nq\nr\ny"
+    docs = spark.createDataFrame([(0, "a\np\nq\nr\nb"), (1, copied), (2, copied)], "doc_id long, text string")
+    assert [row.text for row in sorted(drop_repeated_passages(docs).collect())] == ["a\np\nq\nr\nb", "x\ny", ""]
