@@ -51,20 +51,26 @@ def model_inputs(offers: DataFrame) -> DataFrame:
     return out.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("missing")) for c in CATEGORICAL})
 
 
-def price_pipeline(max_iter: int = 60, max_depth: int = 6, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+def index_levels(train: DataFrame) -> PipelineModel:
+    """Indexers of the text features, fitted to all their levels."""
+    return Pipeline(stages=[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]).fit(train)
+
+
+def price_pipeline(indexers: PipelineModel, max_iter: int = 60, max_depth: int = 6, seed: int = 7) -> Pipeline:
+    # trees need a bin per level of a text feature, and one for levels that only fresh offers have
+    bins = max(len(indexer.labels) for indexer in indexers.stages) + 1
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, maxIter=max_iter,
-                       maxDepth=max_depth, maxBins=256, stepSize=0.1, subsamplingRate=0.8, seed=seed,
+                       maxDepth=max_depth, maxBins=max(256, bins), stepSize=0.1, subsamplingRate=0.8, seed=seed,
                        lossType="absolute")
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*indexers.stages, assembler, gbt])
 
 
 def train_price_model(history: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline on history rows with a price."""
     train = model_inputs(history.where(F.col(LABEL).isNotNull()))
-    return price_pipeline(**params).fit(train)
+    return price_pipeline(index_levels(train), **params).fit(train)
 
 
 def score_offers(model: PipelineModel, offers: DataFrame) -> DataFrame:
