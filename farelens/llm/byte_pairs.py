@@ -3,7 +3,7 @@
 Over the byte positions of a piece of text stands a segment tree whose root holds the lowest rank of
 all adjacent pairs, the leftmost on ties.  A merge takes the root's pair and updates the leaves of the
 live neighbours, each in logarithmic time.  Pieces of similar length are merged side by side: numpy
-does one merge in each of many trees at a time.
+does one merge in each of many trees at a time.  A few long pieces are merged one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -18,12 +19,16 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from farelens.llm.shared import portions
+
 #: How texts are split into pieces before merging; no merge crosses a piece's ends.
-PATTERN = r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(1) << 62
-TREES_AT_ONCE = 1 << 21  # leaves
-KNOWN_PIECES = 1_000_000
-TEXT_AT_ONCE = 1 << 21  # characters
+TREES_AT_ONCE = 1 << 18  # leaves
+FEW_TREES = 12  # so few trees are merged one by one
+KNOWN_BYTES = 1 << 25  # of pieces seen lately and their ids
+ENTRY_BYTES = 200  # what a known piece takes besides its text and ids
+TEXT_AT_ONCE = 1 << 20  # characters
 
 
 class BytePairs:
@@ -50,6 +55,7 @@ class BytePairs:
             left = self.pairs[slot] != todo
             todo, ranks, slot = todo[left], ranks[left], slot[left] + 1
         self.known: dict[str, bytes] = {}  # pieces seen lately, with their ids
+        self.known_bytes = 0
 
     def _slot(self, pairs: np.ndarray) -> np.ndarray:
         return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
@@ -117,6 +123,47 @@ class BytePairs:
         data = ids[ids >= 0].astype("<u4").tobytes()
         return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
+    def merge_one(self, piece: bytes) -> bytes:
+        """The ids of one piece, as ``merge`` gives them, with no numpy call per merge."""
+        size, none = len(piece), int(NO_PAIR)
+        ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = np.append(self._pair_ranks(ids[:-1], ids[1:]), NO_PAIR)
+        leaves = np.where(ranks < NO_PAIR, ranks * size + np.arange(size), NO_PAIR)
+        tree = np.concatenate([leaves, leaves])  # the leaves are the second half; node k stands over 2k and 2k + 1
+        end = size
+        while end > 1:
+            start = (end + 1) // 2
+            tree[start:end] = np.minimum(tree[2 * start : 2 * end : 2], tree[2 * start + 1 : 2 * end : 2])
+            end = start
+        tree, ids = array("q", tree.tobytes()), array("q", ids.tobytes())
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size))
+        rank_of, tokens = self.ranks.get, self.tokens
+
+        def put(place: int, other: int) -> None:
+            """The pair at ``place`` now is that with ``other``, if there is one."""
+            rank = rank_of(tokens[ids[place]] + tokens[ids[other]]) if 0 <= other < size else None
+            value, node = none if rank is None else rank * size + place, place + size
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:
+                    return
+                tree[node] = value
+
+        while (best := tree[1]) < none:
+            rank, place = divmod(best, size)
+            gone = after[place]
+            following = after[gone]
+            put(gone, -1)
+            ids[place], ids[gone] = rank, -1
+            after[place], before[following] = following, place
+            put(place, following)
+            if before[place] >= 0:
+                put(before[place], place)
+        ids = np.frombuffer(ids, np.int64)
+        return ids[ids >= 0].astype("<u4").tobytes()
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode ``pieces`` and keep their ids."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -127,19 +174,23 @@ class BytePairs:
             else:
                 by_width.setdefault(len(data).bit_length(), []).append((piece, data))
         for width, group in by_width.items():
-            step = max(1, TREES_AT_ONCE >> width)
-            for start in range(0, len(group), step):
-                names, data = zip(*group[start : start + step], strict=True)
-                self.known.update(zip(names, self.merge(data), strict=True))
+            step = TREES_AT_ONCE >> width
+            for start in range(0, len(group), max(1, step)):
+                names, data = zip(*group[start : start + max(1, step)], strict=True)
+                found = self.merge(data) if len(data) > FEW_TREES else map(self.merge_one, data)
+                self.known.update(zip(names, found, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = regex.compile(PATTERN).findall
         pieces = [split(text) for text in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        self.learn({piece for text in pieces for piece in text if piece not in self.known})
-        return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        new = {piece for text in pieces for piece in text if piece not in self.known}
+        self.known_bytes += sum(ENTRY_BYTES + 5 * len(piece) for piece in new)
+        self.learn(new)
+        ids = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        if self.known_bytes > KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ``ids`` stand for."""
@@ -158,50 +209,29 @@ def ranks_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return file.read()
 
 
-def _portions(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of limited total length; a longer text stands alone."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > TEXT_AT_ONCE:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) as ``doc_id`` and ``ids``, the text's token ids as little-endian 32-bit integers.
 
-    Whole texts are encoded, without special tokens.  A null text is an empty one and has no ids.  Other
-    columns are ignored; repeated rows give repeated results.  An empty table gives an empty result.
+    Whole texts are encoded, without special tokens.  With ``decode``, the column ``decoded`` holds the bytes that
+    the ids stand for, read back from them alone.  A null text is an empty one and has no ids.  Other columns
+    are ignored; repeated rows give repeated results.  An empty table gives an empty result.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in _portions([text or "" for text in batch["text"].to_pylist()]):
-                ids = pa.array(coder(ranks).encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, len(texts)), ids], ["doc_id", "ids"])
+            for texts in portions([text or "" for text in batch["text"].to_pylist()], TEXT_AT_ONCE):
+                ids = coder(ranks).encode(texts)
+                columns = [ids, list(map(coder(ranks).decode, ids))] if decode else [ids]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, len(texts)), *(pa.array(c, pa.binary()) for c in columns)],
+                                                 ["doc_id", "ids", "decoded"][: 1 + len(columns)])
                 done += len(texts)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
-
-
-def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the ``decoded`` bytes."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([coder(ranks).decode(ids.as_py()) for ids in batch["ids"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
-
-    encoded = encoded.select("doc_id", "ids")
-    return encoded.mapInArrow(decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids binary, decoded binary")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary" + (", decoded binary" if decode else "")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def document_tokens(spark, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    ranks = ranks_file()
-    both = decode_ids(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks), ranks)
+    both = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_file(), decode=True)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from farelens.llm.shared import SPACE, numbered, stored
+from farelens.llm.shared import SPACE, join_groups, numbered, stored
 
 WINDOW = 3
 LONG_LINE = rf"^(?:[{SPACE}]*+[^{SPACE}]++){{51}}"  # over 50 words
@@ -42,14 +42,18 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                      .select("row", "doc_id", F.explode(found).alias("found")).where("found is not null").select("row", "doc_id", "found.*"), "windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "at")
     repeated = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-                      .where("times > 1").select("window", "first.row", "first.at").toDF("window", "first_row", "first_at"), "repeated")
+                      .where("times > 1").select("window", "times", F.col("first.row").alias("first_row"), F.col("first.at").alias("first_at")), "repeated")
     later = (F.col("row") != F.col("first_row")) | (F.col("at") != F.col("first_at"))
     places = F.sequence("at", F.col("at") + F.col("length") - 1)
-    found = windows.join(repeated, "window").where(later).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("covered"))
+    found = join_groups(windows, repeated, "window", windows.count()).where(later).groupBy("row").agg(
+        F.array_distinct(F.flatten(F.collect_list(places))).alias("covered"))
     found = stored(found, "covered")
 
-    left = F.filter(lines, lambda line, at: ~F.array_contains("covered", at))
-    return rows.join(found, "row", "left").select(
+    # the outer call splits the text once, not once per line
+    left = F.transform(F.array(lines), lambda all_lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "covered"), lambda at: F.get(all_lines, at)))[0]
+    # one plan at every size: the texts are shuffled once, whether or not few of them repeat
+    return rows.join(found.hint("merge"), "row", "left").select(
         "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
         F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"))

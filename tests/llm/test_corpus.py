@@ -120,6 +120,8 @@ def test_byte_pairs_equal_the_tokenizer_library():
     ids = coder.encode(texts)
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode_ordinary(text) for text in texts]
     assert [coder.decode(i).decode() for i in ids] == texts
+    pieces = [text.encode() for text in texts if len(text.encode()) > 1]
+    assert coder.merge(pieces[:9]) == [coder.merge_one(piece) for piece in pieces[:9]]
 
 
 def test_quality_counts_and_verdict(spark, docs):

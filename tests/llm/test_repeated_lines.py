@@ -43,3 +43,9 @@ def test_a_shared_passage_goes_from_a_text_that_has_later_copies(spark):
     copied = "x\np\nq\nr\ny"
     docs = spark.createDataFrame([(0, "a\np\nq\nr\nb"), (1, copied), (2, copied)], "doc_id long, text string")
     assert [row.text for row in sorted(drop_repeated_passages(docs).collect())] == ["a\np\nq\nr\nb", "x\ny", ""]
+
+
+def test_many_repeated_lines_take_time_in_proportion(spark):
+    long = "\n".join(f"line {i}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, long), (2, long), (3, f"own\n{long}")], "doc_id long, text string")
+    assert [row.text for row in sorted(drop_repeated_passages(docs).collect())] == [long, "", "own"]
