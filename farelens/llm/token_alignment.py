@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from farelens.llm.byte_pairs import PATTERN
 from farelens.llm.shared import portions, stored
 
 TEXT_AT_ONCE = 1 << 19  # characters
@@ -26,7 +29,7 @@ TEXT_AT_ONCE = 1 << 19  # characters
 COMMON_PAIRS = 1 << 16
 #: Distinct pairs that a task gathers before it hands their counts over.
 PAIRS_AT_ONCE = 1 << 21
-_SIDE = 1 << 32  # a pair of ids is one number: this times the first, plus the second
+_SIDE = 1 << 20  # a pair of ids, all smaller than this, is one number: this times the first, plus the second
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -40,60 +43,70 @@ class TokenPair:
     """A byte-level tokenizer, a sentence-piece tokenizer, and the bytes of their tokens."""
 
     def __init__(self, bytes_file: str, pieces_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        self.first = Tokenizer.from_file(bytes_file)
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_file=pieces_file)
-        alphabet, special = _byte_alphabet(), self.first.get_added_tokens_decoder()
-        entries = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = [b""] * (max(entries.values()) + 1)
-        for entry, token in entries.items():
-            self.first_bytes[token] = entry.encode() if token in special else bytes(map(alphabet.__getitem__, entry))
-        pieces = self.second
+        with open(bytes_file, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        entries, alphabet = model["vocab"], _byte_alphabet()
+        merged = [entries["".join(merge if isinstance(merge, list) else merge.split(" "))] for merge in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level tokenizer must follow the order of its merges")
+        # special tokens are no merges, so without them their strings are plain text
+        learned = set(merged)
+        ranks = {bytes(map(alphabet.__getitem__, entry)): token for entry, token in entries.items() if len(entry) == 1 or token in learned}
+        self.first = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for data, token in ranks.items():
+            self.first_bytes[token] = data
+        self.second = pieces = SentencePieceProcessor(model_file=pieces_file)
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if pieces.is_byte(k) else piece.replace("▁", " ").encode()
                              for k in range(len(pieces)) for piece in [pieces.id_to_piece(k)]]
         self.lengths = [np.array([len(data) for data in side]) for side in (self.first_bytes, self.second_bytes)]
-        size = max(len(self.first_bytes), len(self.second_bytes))
-        self.written = [f"{token}{mark}" for mark in ",|;" for token in range(size)]  # an id and what follows it
-        self.size = size
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Both lists of ids for each text, empty if their bytes aren't those of a space and the text."""
-        spaced = [" " + text for text in texts]
-        first = self.first.encode_batch_fast(spaced, add_special_tokens=False)
-        second = self.second.encode(texts, num_threads=1)
-        for text, a, b in zip(spaced, first, second, strict=True):
-            data, a = text.encode(), a.ids
-            same = (len(data) > 1 and data == b"".join(map(self.first_bytes.__getitem__, a))
-                    and data == b"".join(map(self.second_bytes.__getitem__, b)))
-            yield (np.array(a), np.array(b)) if same else (np.empty(0, int), np.empty(0, int))
+        self.size = max(len(self.first_bytes), len(self.second_bytes))
+        self.written = [f"{token}{mark}" for mark in ",|;" for token in range(self.size)]  # an id and what follows it
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Both lists of ids for each text, empty if the bytes of the second aren't those of a space and the text.
+
+        The first tokenizer's tokens always spell the text.
+        """
+        for text, second in zip(texts, self.second.encode(texts, num_threads=1), strict=True):
+            same = text and f" {text}".encode() == b"".join(map(self.second_bytes.__getitem__, second))
+            yield (self.first.encode_ordinary(f" {text}"), second) if same else ([], [])
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The group of each token of both sides, and the places of the tokens of every link."""
+        """The group of each token of both sides, and the places of the tokens of every link.
+
+        Several texts can be aligned in one go, since both sides end with each text.
+        """
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         starts_a, starts_b = ends_a - self.lengths[0][a], ends_b - self.lengths[1][b]
-        last_b = np.searchsorted(starts_b, ends_a) - 1  # the last token of b that begins inside each token of a
-        last_a = np.searchsorted(starts_a, ends_b) - 1
+        # how many tokens have begun at each byte; both sides have the same bytes
+        begun_a, begun_b = (np.cumsum(np.bincount(starts, minlength=ends_a.max(initial=0))) for starts in (starts_a, starts_b))
+        last_b, last_a = begun_b[ends_a - 1] - 1, begun_a[ends_b - 1] - 1  # the last token to begin inside each token
         here_a, here_b = np.arange(len(a)), len(a) + np.arange(len(b))
         # of two tokens that end together, the one of a is the last
         to = np.concatenate([np.where(ends_b[last_b] > ends_a, len(a) + last_b, here_a),
                              np.where(ends_a[last_a] >= ends_b, last_a, here_b)])
         while not np.array_equal(further := to[to], to):
             to = further
-        group = np.searchsorted(np.unique(to), to)
-        first_b = np.searchsorted(ends_b, starts_a, "right")
+        last = np.zeros(len(to) + 1, np.int64)
+        last[to + 1] = 1
+        group = np.cumsum(last)[to]  # the last tokens are tokens of a, in order
+        first_b = begun_b[starts_a] - 1
         times = last_b - first_b + 1
         link_a = np.repeat(here_a, times)
         link_b = np.arange(len(link_a)) - np.repeat(np.cumsum(times) - times - first_b, times)
         return group[: len(a)], group[len(a) :], link_a, link_b
 
-    def write(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> str:
-        """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
-        group, side = np.concatenate([group_a, group_b]), np.repeat([0, 1], [len(a), len(b)])
-        order = np.argsort(2 * group + side, kind="stable")
-        group, side, ids = group[order], side[order], np.concatenate([a, b])[order]
-        mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=0) != 0)
-        return "".join(map(self.written.__getitem__, (mark * self.size + ids).tolist()))[:-1]
+    def write(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+        """The groups as text ``a1,a2|b1;a3|b2,b3;``, a string per token."""
+        ids, mark = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
+        ends_a, ends_b = (1 + np.flatnonzero(np.diff(group, append=-1)) for group in (group_a, group_b))
+        # within a group, the tokens of a come first
+        ids[np.arange(len(a)) + np.append(0, ends_b)[group_a]] = a
+        ids[np.arange(len(b)) + ends_a[group_b]] = b
+        mark[ends_a + np.append(0, ends_b)[:-1] - 1] = 1
+        mark[ends_a + ends_b - 1] = 2
+        return list(map(self.written.__getitem__, (mark * self.size + ids).tolist()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -114,21 +127,25 @@ def _align_texts(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFram
         for batch in batches:
             done = 0
             for texts in portions([text or "" for text in batch["text"].to_pylist()], TEXT_AT_ONCE):
-                found, pairs, links = [], [], []
-                for a, b in tokens.encode(texts):
-                    if len(a):
-                        group_a, group_b, link_a, link_b = tokens.align(a, b)
-                        digest = hashlib.sha256(tokens.write(a, b, group_a, group_b).encode()).hexdigest()
-                        found.append((len(a), len(b), int(group_a[-1]) + 1, len(link_a), digest))
-                        linked, times = np.unique(a[link_a] * _SIDE + b[link_b], return_counts=True)
-                    else:
-                        found.append((0, 0, 0, 0, ""))
-                        linked = times = np.empty(0, np.int64)
-                    pairs.append(linked)
-                    links.append(times)
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), [pa.int64()] * 4 + [pa.string()], strict=True)]
+                first, second = zip(*tokens.encode(texts), strict=True)
+                n_a, n_b = (np.array(list(map(len, side))) for side in (first, second))
+                a, b = (np.fromiter(itertools.chain.from_iterable(side), np.int64) for side in (first, second))
+                group_a, group_b, link_a, link_b = tokens.align(a, b)
+                written = tokens.write(a, b, group_a, group_b)
+                ends = np.append(0, np.cumsum(n_a + n_b))
+                digests = [hashlib.sha256("".join(written[start:end])[:-1].encode()).hexdigest() if end > start else ""
+                           for start, end in itertools.pairwise(ends.tolist())]
+                ends_a = np.append(0, np.cumsum(n_a))
+                n_groups = np.diff(np.append(0, group_a + 1)[ends_a])
+                link_ends = np.searchsorted(link_a, ends_a)
+                linked = np.sort(np.repeat(np.arange(len(texts)), np.diff(link_ends)) * _SIDE**2 + a[link_a] * _SIDE + b[link_b])
+                distinct = np.flatnonzero(np.diff(linked, prepend=-1))
+                pair_ends = pa.array(np.searchsorted(distinct, link_ends).astype(np.int32))
+                pairs, links = (pa.ListArray.from_arrays(pair_ends, pa.array(part))
+                                for part in (linked[distinct] % _SIDE**2, np.diff(distinct, append=len(linked))))
+                columns = [pa.array(column) for column in (n_a, n_b, n_groups, np.diff(link_ends))] + [pa.array(digests, pa.string())]
                 ids = [batch[name].slice(done, len(texts)) for name in ("row", "doc_id")]
-                yield pa.RecordBatch.from_arrays([*ids, *columns, _lists(pairs), _lists(links)], list(kinds))
+                yield pa.RecordBatch.from_arrays([*ids, *columns, pairs, links], list(kinds))
                 done += len(texts)
 
     kinds = dict(row="long", doc_id=dict(docs.dtypes)["doc_id"], n_a="long", n_b="long", n_groups="long", n_links="long",

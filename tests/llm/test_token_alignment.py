@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from farelens.llm.token_alignment import align_tokenizers, token_pair
 
@@ -12,9 +13,9 @@ TEXTS = ["The cheapest fare", "the  cheapest   fares", None, "", " ", "naïve ca
          "x" * 3000, "fare " * 2000, "The cheapest fare", "unbelievably 12345678 uncharacteristically", "▁odd", "tail "]
 
 
-def walk(text, tokens):
+def walk(text, tokens, first):
     """Groups and links of one text, token by token."""
-    a, b = tokens.first.encode(" " + text, add_special_tokens=False).ids, tokens.second.encode(text)
+    a, b = first.encode(" " + text, add_special_tokens=False).ids, tokens.second.encode(text)
     left, right = [tokens.first_bytes[i] for i in a], [tokens.second_bytes[i] for i in b]
     if b"".join(left) != (" " + text).encode() or b"".join(right) != (" " + text).encode():
         return [], [], [], []
@@ -39,7 +40,9 @@ def test_alignment_equals_a_walk_over_the_tokens(spark, common_pairs):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     rows = [(i, text, 0, 0) for i, text in enumerate(TEXTS)]
     got = align_tokenizers(spark.createDataFrame(rows, "doc_id long, text string, row int, pairs int"), *files, common_pairs).collect()
-    walked = [walk(text, token_pair(*files)) if text else ([], [], [], []) for text in TEXTS]
+    first = Tokenizer.from_file(files[0])
+    first.encode_special_tokens = True
+    walked = [walk(text, token_pair(*files), first) if text else ([], [], [], []) for text in TEXTS]
     counts = collections.Counter(link for *_, links in walked for link in links)
     most = collections.defaultdict(int)
     for (_, second), times in counts.items():
