@@ -96,7 +96,7 @@ def layover_title(c) -> Column:
     next `` à``; a title without that phrase is returned unchanged.
     """
     c = _col(c)
-    cut = F.trim(F.regexp_extract(c, "(?s)(?i:escale de )(.*?)(?: à|$)", 1))
+    cut = F.trim(F.regexp_extract(c, "(?s)(?i:escale de )(.*?)(?: à|\\z)", 1))
     return F.when(c.rlike("(?i)escale de "), cut).otherwise(c)
 
 

@@ -10,16 +10,20 @@ folder; see :mod:`farelens.session`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens import schema
 from farelens.functions import calendar, text
-from farelens.operators import (analysis, approx, fares, geography, merge, model, offers, pages, price_moves, quality,
-                                routes, searches, tertiles)
+from farelens.operators import (analysis, approx, changes, fare_breaks as breaks, fare_cube as cube, fare_lookup, fares, forecast,
+                                geography, merge, model, offers, pages, price_moves, price_sketches as sketches, quality, routes,
+                                searches, tertiles)
+from farelens.operators.search_fares import search_fares
 from farelens.plans import curation
 from farelens.session import work_dir
-from farelens.sources import offers_csv, snapshot_files, tables, warehouse
+from farelens.sources import offers_csv, search_documents, snapshot_files, tables, warehouse
 
 OFFER_KEY = ["source_folder", "source_file", "offer_pos"]
 SNAPSHOT_KEY = ["source_folder", "source_file"]
@@ -30,6 +34,7 @@ ORIGIN = "BOD"
 SEARCH_HOST = "https://fares.example.test"
 VERSION_TS = "20250120_000000"
 RUN_TS = "20250516_000000"
+FORECAST_FROM = dt.datetime(2025, 3, 1)
 
 
 def _write_json(df: DataFrame, path: str) -> None:
@@ -298,6 +303,43 @@ def current_best_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.current_best_fares(typed.withColumnsRenamed({"stored_origin": "origin", "stored_destination": "destination"}))
 
 
+def flexible_date_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest fare within three days of each flight date, and what it saves."""
+    return fare_lookup.flexible_date_fares(current_best_fares(spark, tables_dir))
+
+
+def fare_known_at_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search with the last fare that the history knew before it."""
+    return fare_lookup.fare_known_at_search(search_fares(tables.snapshots(spark, tables_dir)), _history(spark, tables_dir))
+
+
+def fare_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored fares at every level of airline, fare class, weekday and checked baggage."""
+    return cube.fare_cube(_history(spark, tables_dir))
+
+
+def fare_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the price level of a route shifted."""
+    return breaks.fare_breaks(breaks.daily_levels(tables.snapshots(spark, tables_dir)))
+
+
+def price_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of every month, from the stored price summary of each destination and search day."""
+    path = work_dir(spark, tables_dir, "price_sketches")
+    sketches.store_days(tables.snapshots(spark, tables_dir), path)
+    return sketches.period_quartiles(sketches.read_days(spark, path), sketches.month())
+
+
+def forecast_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of the fare that each later search finds; the errors are written as a report."""
+    scored = forecast.forecast_fares(search_fares(tables.snapshots(spark, tables_dir)), FORECAST_FROM)
+    path = work_dir(spark, tables_dir, "forecasts", "fares")
+    scored.write.mode("overwrite").parquet(path)
+    scored = spark.read.schema(scored.schema).parquet(path)
+    _write_json(forecast.forecast_errors(scored), work_dir(spark, tables_dir, "reports", "forecast_fares"))
+    return scored.drop("fare")
+
+
 def build_offer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offers with price, calendar and route features."""
     return routes.build_offer_features(_history(spark, tables_dir))
@@ -390,6 +432,15 @@ def version_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read_version(spark, root, version, schema.CURATED_NAMES)
 
 
+def offer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the merge changed: offers added, removed and changed between the stored versions before and after it."""
+    history = _history(spark, tables_dir)
+    root, version = work_dir(spark, tables_dir, "merged_history"), _version_name(VERSION_TS, history)
+    warehouse.write_version(merge.merge_offers(history, history.limit(0)), root, version)
+    after, _, _ = _merged_version(spark, tables_dir)
+    return changes.offer_changes(warehouse.read_version(spark, root, version, schema.CURATED_NAMES), after)
+
+
 # ---- export, publish, stage ---------------------------------------------------------------------------
 
 def write_offers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,6 +573,13 @@ def extract_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.extract_offers(_parsed_pages(spark, tables_dir))
 
 
+def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved pages written as one JSON document per search; the documents' offers."""
+    path = work_dir(spark, tables_dir, "search_documents")
+    search_documents.write_documents(pages.search_documents(_parsed_pages(spark, tables_dir)), path)
+    return search_documents.document_offers(search_documents.read_documents(spark, path))
+
+
 def first_offers_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.first_offers_per_search(_parsed_pages(spark, tables_dir, read_fields=False))
 

@@ -33,6 +33,7 @@ CARD = T.StructType([*[T.StructField(f, T.StringType()) for f in CARD_FIELDS],
 PARSED_SCHEMA = T.StructType(
     [T.StructField("url", T.StringType()), T.StructField("search_date", T.StringType()),
      T.StructField("destination", T.StringType()), T.StructField("origin", T.StringType()),
+     T.StructField("destination_city", T.StringType()), T.StructField("flight_date", T.DateType()),
      T.StructField("page_hash", T.LongType()), T.StructField("challenge_text", T.BooleanType()),
      T.StructField("n_cards", T.IntegerType()), T.StructField("has_block_class", T.BooleanType()),
      T.StructField("cards", T.ArrayType(CARD))]

@@ -7,7 +7,9 @@ kept as ``offer_pos`` so that later merges can tell which card came last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens import schema
@@ -41,19 +43,21 @@ def normalize_missing(offers: DataFrame, columns: list[str] | None = None) -> Da
     return offers.withColumns({c: text.missing_to_null(c) for c in columns})
 
 
-def drop_empty_offers(offers: DataFrame) -> DataFrame:
-    """Drop cards in which every extracted field is missing.
+def is_empty_offer(field: Callable[[str], Column] = F.col) -> Column:
+    """Whether every extracted field of a card is missing; ``field`` gives the column of a field's name.
 
-    The origin airport and the direct flag are always filled by the collector,
-    so they are not tested.
+    The origin airport and the direct flag are always filled by the collector, so they are not tested.
     """
-    tested = [f for f in RAW_TEXT if f not in ("origin_airport", "is_direct")]
-    blank = [text.missing_to_null(c).isNull() for c in tested]
-    no_airline = F.coalesce(F.size("airlines") == 0, F.lit(True))
-    empty = no_airline
-    for b in blank:
-        empty = empty & b
-    return offers.where(~empty)
+    empty = F.coalesce(F.size(field("airlines")) == 0, F.lit(True))
+    for name in RAW_TEXT:
+        if name not in ("origin_airport", "is_direct"):
+            empty = empty & text.missing_to_null(field(name)).isNull()
+    return empty
+
+
+def drop_empty_offers(offers: DataFrame) -> DataFrame:
+    """Drop cards in which every extracted field is missing."""
+    return offers.where(~is_empty_offer())
 
 
 def typed_offer_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

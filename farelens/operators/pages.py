@@ -15,12 +15,14 @@ hash of the page text, so the HTML itself is never shuffled.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens import schema
 from farelens.functions import text
 from farelens.operators import card_reader
 from farelens.operators.card_reader import CHALLENGE_PHRASES, MAX_CARDS, PARSED_SCHEMA
+from farelens.operators.offers import is_empty_offer
 
 cloudpickle.register_pickle_by_value(card_reader)
 
@@ -37,7 +39,7 @@ def parse_pages(pages: DataFrame, read_fields: bool = True) -> DataFrame:
     challenge = F.lit(False)
     for phrase in CHALLENGE_PHRASES:
         challenge = challenge | F.coalesce(lowered.contains(phrase), F.lit(False))
-    prepared = pages.select("url", "search_date", "destination", "origin",
+    prepared = pages.select("url", "search_date", "destination", "origin", "destination_city", "flight_date",
                             F.xxhash64("html").alias("page_hash"), challenge.alias("challenge_text"), "html")
     parse = card_reader.parse_batches
     parsed = prepared.mapInPandas(lambda batches: parse(batches, read_fields), PARSED_SCHEMA)
@@ -65,19 +67,38 @@ def first_offers_per_search(parsed: DataFrame, max_cards: int = MAX_CARDS) -> Da
 
 
 def _cards(parsed: DataFrame) -> DataFrame:
-    return parsed.select(*PAGE_KEY, "origin", F.posexplode("cards").alias("offer_pos", "card")).select(
-        *PAGE_KEY, "origin", "offer_pos", "card.*")
+    return parsed.select(*PAGE_KEY, "origin", F.posexplode("cards").alias("offer_pos", "card"))
+
+
+def _offer_fields(card: Column) -> list[Column]:
+    """The raw offer fields of one result card, besides the page's origin."""
+    shown = ["departure_time", "arrival_time", "duration", "price", "destination_airport", "is_direct", "checked_baggage",
+             "hand_baggage", "layover_airport"]
+    return [*[card[name].alias(name) for name in shown], text.layover_title(card["layover_title"]).alias("layover_duration"),
+            text.canonical_fare_class(card["fare_label"]).alias("fare_class"), card["airlines"].alias("airlines")]
 
 
 def extract_offers(parsed: DataFrame) -> DataFrame:
     """Raw offers of the saved pages, one row per card."""
-    return _cards(parsed).select(
-        "url", "search_date", "offer_pos", "departure_time", "arrival_time", "duration", "price",
-        F.col("origin").alias("origin_airport"), "destination_airport", "is_direct", "checked_baggage",
-        "hand_baggage", "layover_airport", text.layover_title("layover_title").alias("layover_duration"),
-        text.canonical_fare_class("fare_label").alias("fare_class"), "airlines")
+    offers = _cards(parsed).select(*PAGE_KEY, "offer_pos", F.col("origin").alias("origin_airport"), *_offer_fields(F.col("card")))
+    return offers.select(*PAGE_KEY, "offer_pos", *schema.RAW_OFFER_TEXT_FIELDS, "airlines")
+
+
+def search_documents(parsed: DataFrame) -> DataFrame:
+    """One document per usable page, in the nested form in which searches are kept.
+
+    The header is that of the page and ``flights`` lists its offers in page order, without empty ones.  Pages without
+    any other offer give no document.
+    """
+    origin = F.col("origin").alias("origin_airport")
+    offer = F.transform("cards", lambda card: F.struct(origin, *_offer_fields(card)))
+    found = F.filter(offer, lambda card: ~is_empty_offer(card.getField))
+    ordered = F.transform(found, lambda card: F.struct(*[card[f.name].alias(f.name) for f in schema.SNAPSHOT_CARD]))
+    header = {"flight_date": F.date_format("flight_date", "yyyy-MM-dd"), "flights": ordered}
+    usable = parsed.where(page_status_column() == "ok").withColumns(header)
+    return usable.where(F.size("flights") > 0).select(*schema.HEADER_FIELDS, "flights")
 
 
 def detect_direct(parsed: DataFrame) -> DataFrame:
     """Direct flag of every card, from its stops label."""
-    return _cards(parsed).select("url", "search_date", "offer_pos", (F.col("is_direct") == "true").alias("is_direct"))
+    return _cards(parsed).select("url", "search_date", "offer_pos", (F.col("card.is_direct") == "true").alias("is_direct"))

@@ -1,8 +1,10 @@
 """Saved result pages: screening and card extraction on small made-up pages."""
 
 import datetime as dt
+import json
 
 from farelens.operators import pages
+from farelens.sources import search_documents
 
 DIRECT = """<div class="nrc6 x"><div class="vmXl">07:00 – 09:05</div><div class="vmXl">direct</div>
 <div class="xdW8">2h 05min</div><div class="f8F1">49 €</div><div class="nrc6-inner">not a card</div>
@@ -40,3 +42,22 @@ def test_every_card_of_a_page_is_read_once(spark):
         (1, "10:00 – 18:00", None, None, None, "BOD", "false", "XYZ", "2h 10min", [])]
     direct = pages.detect_direct(parsed).where("url = 'two'").orderBy("offer_pos").collect()
     assert [r["is_direct"] for r in direct] == [True, False]
+
+
+def test_documents_hold_the_offers_of_usable_pages(spark, tmp_path):
+    empty_card = '<div class="nrc6"></div>'  # made up: nothing to read
+    html = {"mixed": empty_card + DIRECT + empty_card + CONNECTING, "empty": empty_card * 2, "blocked": "<p>captcha</p>" + DIRECT}
+    rows = [("BOD", "DUB", dt.date(2025, 2, 1), url, "Saint-Émile", f"2025-01-0{day} 08:00:00", text)
+            for url, text in html.items() for day in (1, 2)]
+    parsed = pages.parse_pages(spark.createDataFrame(rows, result_pages(spark).schema))
+    path = str(tmp_path / "documents")
+    search_documents.write_documents(pages.search_documents(parsed), path)
+    lines = [json.loads(line) for file in (tmp_path / "documents" / "folder=DUB").glob("*.json") for line in file.read_text("utf-8").splitlines()]
+    assert sorted((doc["search_date"], doc["url"], doc["destination_city"], doc["flight_date"], len(doc["flights"])) for doc in lines) == [
+        (f"2025-01-0{day} 08:00:00", "mixed", "Saint-Émile", "2025-02-01", 2) for day in (1, 2)]
+    got = search_documents.document_offers(search_documents.read_documents(spark, path))
+    kept = {1: 0, 3: 1}  # positions of the cards with content, and their place in the document
+    want = [row for row in pages.extract_offers(parsed).where("url = 'mixed'").collect() if row["offer_pos"] in kept]
+    shared = [c for c in want[0].asDict() if c not in ("offer_pos", "url", "search_date")]
+    assert sorted([r["search_date"], r["offer_pos"], *[r[c] for c in shared]] for r in got.collect()) == sorted(
+        [r["search_date"], kept[r["offer_pos"]], *[r[c] for c in shared]] for r in want)

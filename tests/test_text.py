@@ -41,8 +41,8 @@ def test_parse_minutes(spark):
 
 
 def test_layover_title(spark):
-    values = ["escale de 2h 10min à Paris", "Escale de 45min", "direct", None]
-    assert one_col(spark, values, text.layover_title) == ["2h 10min", "45min", "direct", None]
+    values = ["escale de 2h 10min à Paris", "Escale de 45min", "escale de 2h\n", "escale de  1h\n à\n", "direct", None]
+    assert one_col(spark, values, text.layover_title) == ["2h 10min", "45min", "2h\n", "1h\n", "direct", None]
 
 
 def test_strict_boolean(spark):
