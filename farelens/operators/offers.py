@@ -101,14 +101,14 @@ def typed_offer_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     })
 
 
-def located_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Typed offers of the snapshots with catalog geography, not yet labelled.
+def located_offers(raw: DataFrame, destinations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened offers with typed columns and catalog geography; columns named in ``keep`` are passed through.
 
     Geography comes from the catalog by destination code through a join with
     the small catalog side (planned as a broadcast when its size allows).
     Every row stands alone, so this step also runs on one micro-batch.
     """
-    typed = typed_offer_columns(flatten_offers(snapshots))
+    typed = typed_offer_columns(raw, keep)
     places = geography.catalog_places(destinations).select(
         F.col("destination").alias("_dest"), F.col("coordinates").alias("destination_coordinates"),
         "distance_km")
@@ -118,10 +118,14 @@ def located_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
 def curate_offers(snapshots: DataFrame, destinations: DataFrame) -> DataFrame:
     """Snapshots to the typed 36-column curated offer table, without dedup.
 
-    Price categories are tertiles within each source folder.
+    Price categories are tertiles within each source folder.  They are joined
+    to the raw text, and all other fields are read after that join: it spreads
+    the offers over all tasks, however few files the snapshots lie in.
     """
-    labelled = tertiles.with_price_category(located_offers(snapshots, destinations))
-    return labelled.select(*[F.col(n).cast(t).alias(n) for n, t in schema.CURATED_COLUMNS])
+    raw = flatten_offers(snapshots).withColumn("euros", text.parse_price("price"))
+    labelled = tertiles.with_price_category(raw, price="euros")
+    located = located_offers(labelled, destinations, keep=("price_category",))
+    return located.select(*[F.col(n).cast(t).alias(n) for n, t in schema.CURATED_COLUMNS])
 
 
 def conform_offers(curated: DataFrame) -> DataFrame:

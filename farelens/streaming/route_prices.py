@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens import schema
 from farelens.functions import calendar, text
-from farelens.operators import offers
 
 KEY = ["destination", "search_day"]
 SUMMARY_COLUMNS = ["destination", "search_day", "n_offers", "n_priced", "min_price", "mean_price"]
@@ -40,16 +39,16 @@ def route_price_state(snapshots: DataFrame) -> DataFrame:
     """Per (destination, search day): offers, priced offers, minimum and sum of prices.
 
     Works on a stream or a table.  Snapshots whose search day cannot be read
-    are left out.
+    are left out.  Those without cards count as a search with no offers.
     """
-    cards = offers.flatten_offers(snapshots, header=["destination", "search_date"])
-    priced = cards.select(
-        "destination",
-        F.to_date(calendar.search_timestamp("search_date")).alias("search_day"),
-        text.parse_price("price").alias("_price"))
-    return (priced.where(F.col("search_day").isNotNull()).groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("n_offers"), F.count("_price").alias("n_priced"),
-                 F.min("_price").alias("min_price"), F.sum("_price").alias("sum_price")))
+    prices = F.filter(F.transform("flights", lambda card: text.parse_price(card["price"])), lambda price: price.isNotNull())
+    searched = snapshots.select(
+        "destination", F.to_date(calendar.search_timestamp("search_date")).alias("search_day"),
+        F.coalesce(F.size("flights"), F.lit(0)).alias("cards"), F.coalesce(prices, F.array()).alias("prices"))
+    total = F.aggregate("prices", F.lit(0.0), lambda total, price: total + price)
+    return (searched.where(F.col("search_day").isNotNull()).groupBy(*KEY)
+            .agg(F.sum("cards").alias("n_offers"), F.sum(F.size("prices")).alias("n_priced"),
+                 F.min(F.array_min("prices")).alias("min_price"), F.sum(total).alias("sum_price")))
 
 
 def _summary(state: DataFrame) -> DataFrame:

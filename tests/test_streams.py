@@ -57,7 +57,7 @@ def test_route_prices_restart_equals_batch(spark):
     card_fields = schema.SNAPSHOTS["flights"].dataType.elementType.names
     rows = []
     searches = [("DUB", "2025-01-01", ["100 €", "200 €"]), ("DUB", "2025-01-01", ["N/A"]), ("LIS", "2025-01-02", ["50 €"]),
-                ("DUB", "2024-12-01", ["80 €"]), ("LIS", "bad day", ["70 €"]), ("LIS", "2025-01-02", [])]
+                ("DUB", "2024-12-01", ["80 €"]), ("LIS", "bad day", ["70 €"]), ("LIS", "2025-01-02", []), ("OPO", "2025-01-02", [])]
     for k, (dest, day, prices) in enumerate(searches):
         cards = [{f: (p if f == "price" else None) for f in card_fields} for p in prices]
         values = {"source_path": f"f/{k}.json", "source_folder": "f", "source_file": f"{k}.json",
@@ -73,6 +73,6 @@ def test_route_prices_restart_equals_batch(spark):
     result = route_prices.run_route_prices(spark, landing, output, checkpoint)
     got = {(r[0], str(r[1])): tuple(r)[2:] for r in result.collect()}
     assert got == {("DUB", "2025-01-01"): (3, 2, 100.0, 150.0), ("LIS", "2025-01-02"): (1, 1, 50.0, 50.0),
-                   ("DUB", "2024-12-01"): (1, 1, 80.0, 80.0)}
+                   ("DUB", "2024-12-01"): (1, 1, 80.0, 80.0), ("OPO", "2025-01-02"): (0, 0, None, None)}
     batch = route_prices._summary(route_prices.route_price_state(snaps))
     assert sorted(map(tuple, batch.collect()), key=str) == sorted(map(tuple, result.collect()), key=str)
