@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from farelens.llm.components import connected_components
 from farelens.llm.shared import stored
@@ -127,9 +127,12 @@ def _first_shingles(docs: DataFrame, length: int, percent: int, counts: np.ndarr
 
 def _blocks(first: DataFrame, percent: int) -> DataFrame:
     """Nodes that may have a similar one, with the ``block`` in which all their similar nodes are."""
-    shared = (first.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("shingle"))
-    links = stored(first.join(stored(shared, "shared"), "shingle", "left_semi").distinct(), "first-shared")
+    # a shingle's nodes in order: the last row of each node stays, if another node has the shingle too
+    nodes = Window.partitionBy("shingle").orderBy("node")
+    following, lowest = F.lead("node").over(nodes), F.first("node").over(nodes)
+    links = first.select("*", following.alias("following"), lowest.alias("lowest"))
+    links = stored(links.where("(following is null or following != node) and (following is not null or lowest != node)")
+                   .select("shingle", "node", "size"), "first-shared")
     # a similar set has at least the size of the least overlap
     smallest = F.floor((F.col("size") * percent + 99) / 100)
     enough = links.groupBy("node", "size").agg(F.count("*").alias("times")).where(F.col("times") >= 1 + F.floor(smallest / 20))

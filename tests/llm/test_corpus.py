@@ -219,3 +219,15 @@ def test_pipeline_keeps_columns_and_one_of_each_copy(spark, docs, tmp_path):
     assert texts and not any(len(a & b) >= 0.8 * len(a | b) for a, b in itertools.combinations(texts, 2))
     encoded = corpus_pipeline.run(spark, folder)
     assert encoded.columns == ["doc_id", "n_tokens", "ids"] and encoded.where("n_tokens = 0").count() == 0
+
+
+def test_stages_keep_clashing_columns_and_empty_tables(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    text = " ".join(f"word{k}" for k in range(90))
+    rows = [(1, text, "a", 1, 2, "x", "y"), (None, text + " more", None, 3, 4, None, None), (2, None, "a", 5, 6, "x", "y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int, copies int, document string, row string")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        for docs in (table, table.limit(0)):
+            result = stage(spark, docs, str(tmp_path))
+            assert result.columns == table.columns, name
+            assert set(map(tuple, result.collect())) <= set(rows) and (docs is table or result.isEmpty())
