@@ -136,9 +136,9 @@ def _blocks(first: DataFrame, percent: int) -> DataFrame:
     # a similar set has at least the size of the least overlap
     smallest = F.floor((F.col("size") * percent + 99) / 100)
     enough = links.groupBy("node", "size").agg(F.count("*").alias("times")).where(F.col("times") >= 1 + F.floor(smallest / 20))
-    links = links.join(stored(enough.select("node"), "enough"), "node", "left_semi")
-    hubs = stored(links.groupBy("shingle").agg(F.min("node").alias("hub")), "hubs")
-    blocks = connected_components(links.join(hubs, "shingle").select("node", "hub"))
+    links = links.join(stored(enough.select("node"), "enough").hint("merge"), "node", "left_semi")
+    hubs = links.select("node", F.min("node").over(Window.partitionBy("shingle")).alias("hub"))
+    blocks = connected_components(hubs)
     return blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("component", "block")
 
 
@@ -173,7 +173,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                                               ["node", "tasks", "shingles"])
             yield rows.filter(same)  # ids may repeat with another text
 
-    texts = _texts(docs, "doc_id").join(wanted, F.expr("doc_id <=> of_id")).select("text", "of_node", "tasks")
+    # a shuffle of the texts at every size: how many nodes are wanted grows with them
+    texts = _texts(docs, "doc_id").join(wanted.hint("merge"), F.expr("doc_id <=> of_id")).select("text", "of_node", "tasks")
     return texts.mapInArrow(sets, "node long, tasks array<long>, shingles binary")
 
 
