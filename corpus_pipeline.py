@@ -71,7 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows, row = _numbered(docs)
     mix = mixing.mix_sources(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_id=row).where("times > 0")
     taken = stored(mix.select(F.col("row_number").alias(row), F.sequence(F.lit(1), "times").alias("copies")), "taken")
-    whole = rows.select(row, F.struct(*docs.columns).alias("document")).join(taken, row)
+    whole = rows.select(row, F.struct(*docs.columns).alias("document")).join(taken.hint("merge"), row)  # most documents are taken
     return whole.select("document", F.explode("copies")).select("document.*")
 
 
