@@ -15,33 +15,24 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farelens.operators.search_fares import SERIES, search_fares
 
 ALERTS = "source_path string, origin string, destination string, flight_date date, price double, previous_low double"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class LowestFare(StatefulProcessor):
-    """Compares every arriving fare of a series with the lowest one before it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._low = handle.getValueState("low", "fare double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(list(rows)).sort_values(["landed_at", "source_path"])
-        low = self._low.get()[0] if self._low.exists() else np.inf
-        lows = np.minimum.accumulate(np.append(low, arrived["fare"]))
-        if lows[-1] < low:
-            self._low.update((float(lows[-1]),))
-        arrived = arrived.assign(previous_low=lows[:-1]).rename(columns={"fare": "price"})
-        lower = (arrived["price"] < arrived["previous_low"]) & np.isfinite(arrived["previous_low"])
-        yield arrived.loc[lower, ["source_path", *SERIES, "price", "previous_low"]]
-
-    def close(self) -> None:
-        pass
+def new_lows(series: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The arriving searches of one series whose fare is below all before it; ``state`` holds the lowest fare so far."""
+    arrived = pd.concat(list(rows)).sort_values(["landed_at", "source_path"])
+    low = state.get[0] if state.exists else np.inf
+    lows = np.minimum.accumulate(np.append(low, arrived["fare"]))
+    if lows[-1] < low:
+        state.update((float(lows[-1]),))
+    arrived = arrived.assign(previous_low=lows[:-1]).rename(columns={"fare": "price"})
+    lower = (arrived["price"] < arrived["previous_low"]) & np.isfinite(arrived["previous_low"])
+    yield arrived.loc[lower, ["source_path", *SERIES, "price", "previous_low"]]
 
 
 def fare_alerts(snapshots: DataFrame) -> DataFrame:
@@ -51,8 +42,8 @@ def fare_alerts(snapshots: DataFrame) -> DataFrame:
     series raises none, nor does an equal one.  A missing origin or destination is a value like any other.
     """
     priced = search_fares(snapshots, "landed_at").where("fare is not null and flight_date is not null")
-    return priced.drop("searched_at").groupBy(*SERIES).transformWithStateInPandas(
-        statefulProcessor=LowestFare(), outputStructType=ALERTS, outputMode="append", timeMode="none")
+    return priced.drop("searched_at").groupBy(*SERIES).applyInPandasWithState(
+        new_lows, ALERTS, "fare double", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_fare_alerts(snapshots: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -60,14 +51,8 @@ def start_fare_alerts(snapshots: DataFrame, output: str, checkpoint: str, **trig
 
     ``trigger`` is as for ``DataStreamWriter.trigger``; by default all that has landed is processed.
     """
-    conf = snapshots.sparkSession.conf
-    before = conf.get(STATE_STORE, None)
-    conf.set(STATE_STORE, ROCKS_DB)  # a query takes over the session's settings when it starts
-    try:
-        return (fare_alerts(snapshots).writeStream.format("parquet").option("path", output)
-                .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
-    finally:
-        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
+    return (fare_alerts(snapshots).writeStream.format("parquet").option("path", output)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_fare_alerts(spark: SparkSession, landed: DataFrame, output: str, checkpoint: str) -> DataFrame:
