@@ -144,13 +144,15 @@ def raw_offers_of_busiest_destination(snapshots: DataFrame) -> DataFrame:
                .where(F.col("destination").isNotNull())
                .orderBy(F.col("count").desc(), F.col("destination").asc())
                .limit(1).select(F.col("destination").alias("_busiest")))
-    selected = snapshots.join(busiest, snapshots["destination"] == busiest["_busiest"], "left_semi")
+    selected = snapshots.join(busiest, snapshots["destination"] == busiest["_busiest"])
     required = ["search_date", "flight_date", "origin", "destination"]
-    missing = None
+    missing = F.lit(False)
     for c in required:
-        missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
+        missing = missing | F.col(c).isNull()
     # the guard sits on the card list, which is evaluated for every selected
-    # snapshot, including those without cards
+    # snapshot, including those without cards; it names the busiest destination
+    # so that it is never evaluated before the join, for other snapshots
+    missing = missing & (F.col("destination") == F.col("_busiest"))
     guarded = selected.withColumn(
         "flights",
         F.when(missing, F.raise_error(F.lit("snapshot header is missing a required field"))
