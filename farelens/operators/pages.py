@@ -2,7 +2,8 @@
 
 Spark's XPath functions need well-formed XML, which saved pages are not
 (unclosed ``img`` tags, stray end tags), so pages are parsed on the executors
-with the standard library's ``html.parser`` inside ``mapInPandas``.  The
+with the standard library's ``html.parser``.  They reach Python a few at a
+time, so a worker's memory doesn't grow with the pages of its partition.  The
 parser is a small tree builder; field rules are applied per card and never
 look outside the card.  Everything else (duplicate pages, fare class names,
 layover titles, the direct flag) is done with Spark expressions.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from farelens import schema
 from farelens.functions import text
 from farelens.operators import card_reader
-from farelens.operators.card_reader import CHALLENGE_PHRASES, MAX_CARDS, PARSED_SCHEMA
+from farelens.operators.card_reader import CHALLENGE_PHRASES, MAX_CARDS, PARSED_PAGE
 from farelens.operators.offers import is_empty_offer
 
 cloudpickle.register_pickle_by_value(card_reader)
@@ -41,8 +42,10 @@ def parse_pages(pages: DataFrame, read_fields: bool = True) -> DataFrame:
         challenge = challenge | F.coalesce(lowered.contains(phrase), F.lit(False))
     prepared = pages.select("url", "search_date", "destination", "origin", "destination_city", "flight_date",
                             F.xxhash64("html").alias("page_hash"), challenge.alias("challenge_text"), "html")
-    parse = card_reader.parse_batches
-    parsed = prepared.mapInPandas(lambda batches: parse(batches, read_fields), PARSED_SCHEMA)
+    parse = card_reader.parse_page
+    # an Arrow batch holds thousands of pages of any length; plain functions get a hundred rows at most
+    read = F.udf(lambda html: parse(html, read_fields), PARSED_PAGE, useArrow=False)
+    parsed = prepared.withColumn("parsed", read("html")).select(*[c for c in prepared.columns if c != "html"], "parsed.*")
     values = [c for c in parsed.columns if c not in PAGE_KEY]
     chosen = parsed.groupBy(*PAGE_KEY).agg(F.min_by(F.struct(*values), "page_hash").alias("page"))
     return chosen.select(*PAGE_KEY, "page.*")

@@ -61,3 +61,10 @@ def test_documents_hold_the_offers_of_usable_pages(spark, tmp_path):
     shared = [c for c in want[0].asDict() if c not in ("offer_pos", "url", "search_date")]
     assert sorted([r["search_date"], r["offer_pos"], *[r[c] for c in shared]] for r in got.collect()) == sorted(
         [r["search_date"], kept[r["offer_pos"]], *[r[c] for c in shared]] for r in want)
+
+
+def test_a_worker_holds_few_pages_at_a_time(spark, capsys):
+    for read_fields in (True, False):
+        pages.parse_pages(result_pages(spark), read_fields).explain()
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" in plan and "InPandas" not in plan and "InArrow" not in plan
