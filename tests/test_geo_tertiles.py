@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from farelens import schema
 from farelens.functions import geo
-from farelens.operators import tertiles
+from farelens.operators import offers, tertiles
 
 
 def test_distance_to_dublin_matches_ellipsoid_value(spark):
@@ -56,3 +59,21 @@ def test_tertiles_match_brute_force_with_ties_and_nulls(spark):
     for f, i, p in data:
         expected = None if p is None else brute_force_label(by_folder[f], p)
         assert got[(f, i)] == expected, (f, i, p)
+
+
+def test_price_limits_give_the_category_of_every_price(spark):
+    prices = {"ties": [5.0, 5.0, 5.0, 9.0, 9.0, 12.0, None], "one": [7.0], None: [1.0, 2.0, 3.0, 4.0], "unpriced": [None]}
+    priced = spark.createDataFrame([(f, p) for f, all_of in prices.items() for p in all_of], "source_folder string, price double")
+    limits = tertiles.price_limits(priced)
+    got = priced.join(limits, F.col("source_folder").eqNullSafe(F.col("_folder")), "left").select(
+        "source_folder", "price", tertiles.category_within("price").alias("price_category"))
+    expected = tertiles.with_price_category(priced)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert {r["price_category"] for r in got.where("source_folder is null").collect()} == {"cheap", "standard", "high"}
+
+
+def test_curation_moves_snapshots_not_their_offers(spark, capsys):
+    snapshots, destinations = [spark.createDataFrame([], columns) for columns in (schema.SNAPSHOTS, schema.DESTINATIONS)]
+    offers.curate_offers(snapshots, F.broadcast(destinations)).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning")
