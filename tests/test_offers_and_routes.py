@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farelens import schema
+from farelens.functions import calendar
 from farelens.operators import geography, merge, offers, routes, searches
 from farelens.plans import curation
 from farelens.sources import warehouse
@@ -132,3 +133,12 @@ def test_run_continues_after_a_stop(spark, snapshots, stored, destinations, tmp_
     assert rows == run() and warehouse.list_versions(spark, paths.versions) == ["20250102"]
     merged = curation.merge_offer_history(stored, offers.curate_offers(snapshots, destinations), destinations)
     assert rows == values(merged, *schema.CURATED_NAMES)
+
+
+def test_a_clock_is_parsed_once_for_all_labels(spark):
+    typed = offers.typed_offer_columns(offers.flatten_offers(table(spark, schema.SNAPSHOTS, [{**HEADER, "flights": [CARD]}])))
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(calendar.DEPARTURE_CLOCK) == 2  # for the hour and the timestamp
+    row = typed.first()
+    assert (row.departure_period, row.duration, row.layover_duration) == ("morning", 870, 130)
+    assert (row.flight_date_with_time, row.flight_arrival_with_time) == (dt.datetime(2025, 3, 1, 6), dt.datetime(2025, 3, 2, 7, 45))
