@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -142,3 +143,15 @@ def test_a_clock_is_parsed_once_for_all_labels(spark):
     row = typed.first()
     assert (row.departure_period, row.duration, row.layover_duration) == ("morning", 870, 130)
     assert (row.flight_date_with_time, row.flight_arrival_with_time) == (dt.datetime(2025, 3, 1, 6), dt.datetime(2025, 3, 2, 7, 45))
+
+
+def test_code_for_offers_is_short_enough_to_be_compiled(spark, snapshots, destinations, capsys):
+    # Java only interprets methods of more than 8,000 bytes, which takes twice as long
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        offers.curate_offers(snapshots, destinations).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) < 8000
